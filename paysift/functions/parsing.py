@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign and digits, white space allowed around them.
-_INTEGER_TEXT = r"^\s*([+-]?\d+)\s*$"
+_INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
 
 # An optional sign, then digits with an optional fraction, or a bare fraction.
 _DECIMAL_TEXT = r"^\s*([+-]?)(\d+(?:\.\d*)?|\.\d+)\s*$"
@@ -24,6 +24,32 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Digits of the whole part, leading zeros dropped, and the sign before them.
+_SIGN = r"^\s*([+-]?)"
+_WHOLE_DIGITS = r"^\s*[+-]?0*(\d*)"
+
+# Significant digits that always fit each type, and the count that may fit.
+_SAFE_DIGITS = {"tinyint": 2, "smallint": 4, "int": 9, "bigint": 18}
+
+
+def _whole_to_integral(c: Column, valid: Column, dtype: str) -> Column:
+    """The signed whole part of `c` as `dtype` where `valid`, else NULL.
+
+    Each piece of text is extracted once and referenced a bounded number of
+    times, and only text known to be digits is cast: values that always fit
+    use a plain cast, and only those one digit longer take the checked
+    cast, so no common value goes through a failing cast.
+    """
+    sign = F.regexp_extract(c, _SIGN, 1)
+    digits = F.regexp_extract(c, _WHOLE_DIGITS, 1)
+    text = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
+    n = F.length(digits)
+    safe = _SAFE_DIGITS[dtype]
+    return (F.when(~valid, F.lit(None).cast(dtype))
+            .when(n <= safe, text.cast(dtype))
+            .when(n == safe + 1, text.try_cast(dtype)))
+
+
 def integer_text(c: Column | str, dtype: str = "int") -> Column:
     """Strict integer typing used when a text column is declared integer.
 
@@ -31,7 +57,7 @@ def integer_text(c: Column | str, dtype: str = "int") -> Column:
     text and values outside the target type give NULL.
     """
     c = _col(c)
-    return F.regexp_extract(c, _INTEGER_TEXT, 1).try_cast(dtype)
+    return _whole_to_integral(c, c.rlike(_INTEGER_TEXT), dtype)
 
 
 def whole_number(c: Column | str) -> Column:
@@ -41,11 +67,7 @@ def whole_number(c: Column | str) -> Column:
     '1,200', '1e3', letters, empty text and out-of-range values give NULL.
     """
     c = _col(c)
-    sign = F.regexp_extract(c, _DECIMAL_TEXT, 1)
-    body = F.regexp_extract(c, _DECIMAL_TEXT, 2)
-    whole = F.regexp_extract(body, r"^(\d*)", 1)
-    digits = F.when(whole == "", F.lit("0")).otherwise(whole)
-    return F.when(c.rlike(_DECIMAL_TEXT), F.concat(sign, digits).try_cast("int"))
+    return _whole_to_integral(c, c.rlike(_DECIMAL_TEXT), "int")
 
 
 def money_whole_dollars(c: Column | str) -> Column:
@@ -65,7 +87,8 @@ def money_exact(c: Column | str, precision: int = 18, scale: int = 2) -> Column:
     """
     cleaned = F.translate(_col(c), "$,", "")
     value = F.regexp_extract(cleaned, _EXACT_MONEY_TEXT, 1)
-    return F.when(cleaned.rlike(_EXACT_MONEY_TEXT), value.try_cast(f"decimal({precision},{scale})"))
+    fits = F.length(F.regexp_replace(value, r"^[+-]?0*|\.\d*$", "")) <= precision - scale
+    return F.when(cleaned.rlike(_EXACT_MONEY_TEXT) & fits, value.cast(f"decimal({precision},{scale})"))
 
 
 def split_part_number(c: Column | str, index: int, sep: str = "/") -> Column:
