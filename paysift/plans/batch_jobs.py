@@ -147,9 +147,11 @@ def export_partitioned_payments(spark: SparkSession, txns: DataFrame, path: str)
     write_table(parted, path, partition_by=["year", "month"], dynamic=True)
     present = parted.select("year", "month").distinct()
     written = spark.read.parquet(path).groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
-    return (written.join(present, [written["year"].eqNullSafe(present["year"]),
-                                   written["month"].eqNullSafe(present["month"])], "left_semi")
-            .select(F.col("year").cast("int"), F.col("month").cast("int"), "rows"))
+    report = (written.join(present, [written["year"].eqNullSafe(present["year"]),
+                                     written["month"].eqNullSafe(present["month"])], "left_semi")
+              .select(F.col("year").cast("int"), F.col("month").cast("int"), "rows"))
+    # One row per month of the time span; kept so a later rewrite cannot change it.
+    return report.checkpoint()
 
 
 def upsert_batches(spark: SparkSession, batches: list[DataFrame], target: str, buckets: int = 16) -> DataFrame:

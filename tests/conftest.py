@@ -46,6 +46,16 @@ def spark():
 def _norm(v):
     if v is None:
         return None
+    if not isinstance(v, (list, tuple, str, bytes)):
+        try:
+            import pandas as pd
+
+            if pd.isna(v):
+                return None
+            if isinstance(v, pd.Timestamp):
+                v = v.to_pydatetime()
+        except (TypeError, ValueError):
+            pass
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
