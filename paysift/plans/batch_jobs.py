@@ -121,15 +121,16 @@ def publish_marts_to_warehouse(spark: SparkSession, frames: dict[str, DataFrame]
     return _counts(spark, rows, "name string, row_count bigint")
 
 
-def route_validated(flagged: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write valid rows to the clean table and failing rows, with reasons, to quarantine.
+def route_validated(spark: SparkSession, flagged: DataFrame, path: str) -> DataFrame:
+    """Write every checked payment once, partitioned by validity.
 
-    The flagged rows are checkpointed once so both writes read the same rows.
+    `<path>/is_valid=true` is the clean payment table and `<path>/is_valid=false`
+    the quarantine, whose rows keep their reasons (clean rows store none).
+    One pass over the input writes both, with no intermediate copy.
     """
-    flagged = flagged.checkpoint()
-    write_table(flagged.where("is_valid").drop("is_valid", "reasons"), clean_path)
-    write_table(flagged.where(~F.col("is_valid")).drop("is_valid"), quarantine_path)
-    return flagged
+    stored = flagged.withColumn("reasons", F.when(~F.col("is_valid"), F.col("reasons")))
+    write_table(stored, path, partition_by=["is_valid"])
+    return spark.read.parquet(path)
 
 
 def export_masked_cards(spark: SparkSession, raw_root: str, path: str) -> DataFrame:

@@ -355,9 +355,9 @@ def stream_fraud_alerts(spark: SparkSession, root: str, threshold: float = 0.5)
 def validate_transactions(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     flagged = quality.validate_transactions(raw.transactions(), raw.users(), raw.cards(), codes(spark, root))
-    out = work_dir(spark, root, "validated")
-    routed = batch_jobs.route_validated(flagged, f"{out}/clean", f"{out}/quarantine")
-    return routed.select("id", "is_valid", "reasons")
+    routed = batch_jobs.route_validated(spark, flagged, work_dir(spark, root, "validated"))
+    return routed.select("id", F.col("is_valid").cast("boolean").alias("is_valid"),
+                         F.coalesce("reasons", F.array().cast("array<string>")).alias("reasons"))
 
 
 def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
