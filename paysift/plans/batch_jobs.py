@@ -27,9 +27,12 @@ STAGED_NAMES = ("mcc", "fraud_labels", "users", "cards", "transaction")
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                dynamic: bool = False) -> None:
-    """Write Parquet, replacing the previous table (or only its touched partitions)."""
-    writer = df.write.mode("overwrite")
+                dynamic: bool = False, exclude: tuple[str, ...] = ()) -> None:
+    """Write Parquet, replacing the previous table (or only its touched partitions).
+
+    Columns named in `exclude` (for example secrets or addresses) are left out.
+    """
+    writer = df.drop(*exclude).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if dynamic:
@@ -135,8 +138,7 @@ def route_validated(spark: SparkSession, flagged: DataFrame, path: str) -> DataF
 
 def export_masked_cards(spark: SparkSession, raw_root: str, path: str) -> DataFrame:
     """Write the masked card table; card numbers are read as text so no digit is lost."""
-    text_schema = schemas.CARDS.replace("card_number int", "card_number string").replace("cvv int", "cvv string")
-    cards = bind_declared(spark.read.parquet(table_path(raw_root, "cards")), text_schema)
+    cards = bind_declared(spark.read.parquet(table_path(raw_root, "cards")), schemas.lossless(schemas.CARDS))
     write_table(mask_cards(cards), path)
     return spark.read.parquet(path)
 

@@ -70,7 +70,9 @@ def read_raw(spark: SparkSession, path: str, schema: str, fmt: str = "parquet",
     """
     if fmt == "csv":
         df = (spark.read.schema(_all_text_schema(schema))
-              .option("header", True).option("mode", "PERMISSIVE").csv(path))
+              .option("header", True).option("mode", "PERMISSIVE")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .csv(path))
         position = F.monotonically_increasing_id()
     elif fmt == "parquet":
         df = spark.read.parquet(path)

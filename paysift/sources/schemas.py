@@ -52,6 +52,17 @@ SOURCES = {
 }
 
 
+# Lossless variants: coordinates keep their decimals and codes keep their
+# text (leading zeros, 16-digit card numbers), instead of the declared ints.
+LOSSLESS_TYPES = {"latitude": "double", "longitude": "double", "zip": "string",
+                  "card_number": "string", "cvv": "string"}
+
+
+def lossless(schema: str) -> str:
+    """The schema with LOSSLESS_TYPES replacing the declared types."""
+    return ", ".join(f"{n} {LOSSLESS_TYPES.get(n, t)}" for n, t in columns(schema))
+
+
 def columns(schema: str) -> list[tuple[str, str]]:
     """(name, type) pairs of a DDL field list with no nested commas."""
     out = []
