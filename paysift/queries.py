@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paysift.functions.parsing import money_exact
+from paysift.functions import recode
+from paysift.functions.parsing import integer_text, money_exact, money_whole_dollars
 from paysift.operators import (cards as card_ops, cleaning, customers, dedupe, enrich, fraud, marts,
                                models, quality, sequences, sketches, spend)
 from paysift.plans import batch_jobs
@@ -492,3 +493,106 @@ def stream_daily_spend_by_category(spark: SparkSession, root: str) -> DataFrame:
 def stream_drop_resent_payments(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, root, "streams", "first_seen")
     return feeds.drop_resent_payments(spark, table_path(root, "card_txns"), f"{out}/table", f"{out}/checkpoint")
+
+
+# ---------------------------------------------------------------- single rules as reports
+# Each applies one cleaning rule or band to its whole table and shows the
+# input beside the result, so a rule can be inspected on real data.
+
+def parse_user_money(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root).users()
+    return raw.select("id", *[money_whole_dollars(c).alias(c) for c in cleaning.USER_MONEY])
+
+
+def parse_transaction_amount(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root).transactions()
+    return raw.select("id", F.col("amount").alias("amount_text"), money_whole_dollars("amount").alias("amount"))
+
+
+def strip_credit_limit(spark: SparkSession, root: str) -> DataFrame:
+    return cards_clean(spark, root).select("id", "credit_limit")
+
+
+def recode_gender(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root).users()
+    return raw.select("id", F.col("gender").alias("gender_text"), recode.recode_gender(F.col("gender")).alias("gender"))
+
+
+def split_card_expiry(spark: SparkSession, root: str) -> DataFrame:
+    return cards_clean(spark, root).select("id", "expires", "month_expires", "year_expires")
+
+
+def split_account_open(spark: SparkSession, root: str) -> DataFrame:
+    return cards_clean(spark, root).select("id", "acct_open_date", "month_acct_open", "year_acct_open")
+
+
+def flag_has_chip(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root).cards()
+    return raw.select("id", F.col("has_chip").alias("has_chip_text"),
+                      recode.yes_no_flag(F.col("has_chip"), "YES", "NO").alias("has_chip"))
+
+
+def flag_dark_web(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root).cards()
+    return raw.select("id", F.col("card_on_dark_web").alias("card_on_dark_web_text"),
+                      recode.yes_no_flag(F.col("card_on_dark_web"), "Yes", "No").alias("card_on_dark_web"))
+
+
+def cast_mcc_key(spark: SparkSession, root: str) -> DataFrame:
+    return codes(spark, root).select("mcc_code", "code_value", "description")
+
+
+def cast_label_key(spark: SparkSession, root: str) -> DataFrame:
+    return labels(spark, root).select("transaction_id", integer_text("transaction_id", "bigint").alias("payment_id"),
+                                      "label")
+
+
+def years_to_retirement(spark: SparkSession, root: str) -> DataFrame:
+    return marts.retire_insights(users_clean(spark, root)).select("id", "years_to_retirement")
+
+
+def age_band(spark: SparkSession, root: str) -> DataFrame:
+    return users_clean(spark, root).select("id", "current_age",
+                                          recode.age_band(F.col("current_age")).alias("age_group"))
+
+
+def debt_to_income(spark: SparkSession, root: str) -> DataFrame:
+    return marts.user_level_risk(users_clean(spark, root)).select(
+        "id", "total_debt", "yearly_income", "debt_to_income_ratio")
+
+
+def risk_tier(spark: SparkSession, root: str) -> DataFrame:
+    return marts.user_level_risk(users_clean(spark, root)).select("id", "debt_to_income_ratio", "risk_level")
+
+
+# ---------------------------------------------------------------- ordered marts with their position
+
+def _with_position(df: DataFrame, order: list) -> DataFrame:
+    """Number the rows of a small, sorted mart 1..n in that order.
+
+    The marts numbered here have one row per category and gender or per age
+    band, so the single window over them stays small.
+    """
+    return df.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+
+
+def sort_category_gender(spark: SparkSession, root: str) -> DataFrame:
+    order = [F.asc_nulls_first("description"), F.asc_nulls_first("gender")]
+    return _with_position(flagship_groups(spark, root), order).orderBy("position")
+
+
+def sort_age_group(spark: SparkSession, root: str) -> DataFrame:
+    return _with_position(marts.age_insights(users_clean(spark, root)), [F.asc("age_group")]).orderBy("position")
+
+
+def scan_staged_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """Stage all sources, then read the five staged tables back: (table_name, row_count)."""
+    staging = work_dir(spark, root, "staging")
+    batch_jobs.ingest_raw_sources(spark, root, staging)
+    tables = batch_jobs.read_staging(spark, staging)
+    counted = [t.select(F.lit(name).alias("table_name")).groupBy("table_name").count()
+               for name, t in tables.items()]
+    out = counted[0]
+    for c in counted[1:]:
+        out = out.unionByName(c)
+    return out.withColumnRenamed("count", "row_count")

@@ -374,6 +374,31 @@ JOIN codes c USING (mcc_code)
 LEFT JOIN (SELECT mcc, count(*) AS n FROM card_txns WHERE mcc IS NOT NULL GROUP BY mcc) p
   ON p.mcc = {_whole('k.mcc_code')}"""
 
+PARSE_USER_MONEY = "SELECT id, per_capita_income, yearly_income, total_debt FROM users_c"
+PARSE_TRANSACTION_AMOUNT = f"SELECT id, amount AS amount_text, {_money('amount')} AS amount FROM card_txns"
+STRIP_CREDIT_LIMIT = "SELECT id, credit_limit FROM cards_c"
+RECODE_GENDER = """
+SELECT id, gender AS gender_text, CASE gender WHEN 'Male' THEN 'M' WHEN 'Female' THEN 'F' ELSE gender END AS gender
+FROM bank_users"""
+SPLIT_CARD_EXPIRY = "SELECT id, expires, month_expires, year_expires FROM cards_c"
+SPLIT_ACCOUNT_OPEN = "SELECT id, acct_open_date, month_acct_open, year_acct_open FROM cards_c"
+FLAG_HAS_CHIP = """
+SELECT id, has_chip AS has_chip_text, CASE has_chip WHEN 'YES' THEN true WHEN 'NO' THEN false END AS has_chip
+FROM cards"""
+FLAG_DARK_WEB = """
+SELECT id, card_on_dark_web AS card_on_dark_web_text,
+       CASE card_on_dark_web WHEN 'Yes' THEN true WHEN 'No' THEN false END AS card_on_dark_web
+FROM cards"""
+CAST_MCC_KEY = f"SELECT mcc_code, {_whole('mcc_code')} AS code_value, description FROM codes"
+YEARS_TO_RETIREMENT = "SELECT id, retirement_age - current_age AS years_to_retirement FROM users_c"
+AGE_BAND = f"SELECT id, current_age, {_age_band('current_age')} AS age_group FROM users_c"
+DEBT_TO_INCOME = f"SELECT id, total_debt, yearly_income, debt_to_income_ratio FROM ({USER_LEVEL_RISK})"
+RISK_TIER = f"SELECT id, debt_to_income_ratio, risk_level FROM ({USER_LEVEL_RISK})"
+SORT_CATEGORY_GENDER = """
+SELECT *, row_number() OVER (ORDER BY description ASC NULLS FIRST, gender ASC NULLS FIRST) AS position
+FROM flagship ORDER BY position"""
+SORT_AGE_GROUP = f"SELECT *, row_number() OVER (ORDER BY age_group) AS position FROM ({AGE_INSIGHTS}) ORDER BY position"
+
 
 def reference_queries() -> dict[str, str]:
     """Report name -> full DuckDB query (shared prefix plus the report's SELECT)."""
@@ -428,5 +453,22 @@ def reference_queries() -> dict[str, str]:
         "exact_amount_median_by_category": EXACT_AMOUNT_MEDIAN_BY_CATEGORY,
         "validate_transactions": VALIDATE_TRANSACTIONS,
         "mcc_dictionary_audit": MCC_DICTIONARY_AUDIT,
+        "parse_user_money": PARSE_USER_MONEY,
+        "parse_transaction_amount": PARSE_TRANSACTION_AMOUNT,
+        "strip_credit_limit": STRIP_CREDIT_LIMIT,
+        "recode_gender": RECODE_GENDER,
+        "split_card_expiry": SPLIT_CARD_EXPIRY,
+        "split_account_open": SPLIT_ACCOUNT_OPEN,
+        "flag_has_chip": FLAG_HAS_CHIP,
+        "flag_dark_web": FLAG_DARK_WEB,
+        "cast_mcc_key": CAST_MCC_KEY,
+        "years_to_retirement": YEARS_TO_RETIREMENT,
+        "age_band": AGE_BAND,
+        "debt_to_income": DEBT_TO_INCOME,
+        "risk_tier": RISK_TIER,
+        "sort_category_gender": SORT_CATEGORY_GENDER,
+        "sort_age_group": SORT_AGE_GROUP,
+        "join_transactions_mcc": TRANSACTIONS_WITH_CATEGORY,
+        "join_transactions_users": TRANSACTIONS_WITH_CUSTOMER,
     }
     return {name: INPUTS + body for name, body in bodies.items()}

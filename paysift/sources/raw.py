@@ -95,14 +95,16 @@ def read_documents(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     """Read a document source as (doc_name, body).
 
     `fmt` 'parquet' reads a table of documents; 'json' reads a folder of
-    JSON files whole, one document per file, named by file name.
+    JSON files whole, one document per file, named by its file name, or by
+    its `doc_name=<name>` folder when the files are laid out that way.
     """
     if fmt == "parquet":
         return bind_declared(spark.read.parquet(path), schemas.DOCUMENTS)
     if fmt == "json":
-        return (spark.read.text(path, wholetext=True)
-                .select(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1).alias("doc_name"),
-                        F.col("value").alias("body")))
+        files = spark.read.text(path, wholetext=True)
+        name = (F.col("doc_name").cast("string") if "doc_name" in files.columns
+                else F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1))
+        return files.select(name.alias("doc_name"), F.col("value").alias("body"))
     raise ValueError(f"unsupported document format: {fmt}")
 
 
