@@ -15,7 +15,7 @@ from paysift.functions.timeparts import utc_month_number, utc_year
 from paysift.operators import cleaning, marts
 from paysift.operators.quality import mask_cards
 from paysift.sources import documents, schemas
-from paysift.sources.raw import RawTables, SOURCE_ORDER, bind_declared, read_raw, table_path
+from paysift.sources.raw import SOURCE_ORDER, RawTables, bind_declared, table_path
 
 # Mart names as published, in publishing order.
 MART_NAMES = ("retire_insights", "low_credit_score_x_high_income", "total_spent_sex_mcc",
