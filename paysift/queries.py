@@ -291,6 +291,13 @@ def card_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def card_velocity_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Velocity alerts maintained from the payment file stream."""
+    out = work_dir(spark, root, "streams", "velocity")
+    return feeds.velocity_alerts(spark, table_path(root, "card_txns"), out)
+
+
+def card_velocity_alerts_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The same alerts computed in one batch over de-duplicated payments."""
     return sequences.card_velocity_alerts(payments_deduped(spark, root))
 
 
