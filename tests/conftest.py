@@ -43,6 +43,15 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
+def ansi(spark, request):
+    """Run a test with ANSI mode on and off; results must not change."""
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", request.param)
+    yield
+    spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def _norm(v):
     if v is None:
         return None

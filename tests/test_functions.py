@@ -19,14 +19,6 @@ INTEGER_TEXT = [(" +5 ", 5), ("007", 7), ("36.84", None), ("31245.0", None), ("2
                 ("-2147483648", -2147483648), ("", None), (None, None), ("x1", None), ("00000000000000000042", 42)]
 
 
-@pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
-def ansi(spark, request):
-    before = spark.conf.get("spark.sql.ansi.enabled")
-    spark.conf.set("spark.sql.ansi.enabled", request.param)
-    yield
-    spark.conf.set("spark.sql.ansi.enabled", before)
-
-
 def _apply(spark, values, fn):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     return [r[0] for r in df.select(fn(F.col("s"))).collect()]

@@ -42,7 +42,7 @@ def _inputs(spark):
     return users, codes, txns
 
 
-def test_per_user_marts(spark):
+def test_per_user_marts(spark, ansi):
     users, _, _ = _inputs(spark)
     retire = {r["id"]: r["years_to_retirement"] for r in marts.retire_insights(users).collect()}
     assert retire == {1: 36, 2: 35, 3: 11, 4: 17, 5: -2, 6: 0, 7: None}
@@ -53,14 +53,14 @@ def test_per_user_marts(spark):
                     5: (None, "Low Risk"), 6: (None, "Low Risk"), 7: (0.5, "Medium Risk")}
 
 
-def test_spend_mart_in_order(spark):
+def test_spend_mart_in_order(spark, ansi):
     users, codes, txns = _inputs(spark)
     rows = [tuple(r) for r in marts.total_spent_by_category_gender(txns, codes, users).collect()]
     assert rows == [(None, "M", 25), ("Dining", "F", 23), ("Dining", "male", None), ("Grocery", None, 8),
                     ("Grocery", "M", 15)]
 
 
-def test_age_bands_in_label_order(spark):
+def test_age_bands_in_label_order(spark, ansi):
     users, _, _ = _inputs(spark)
     rows = [tuple(r) for r in marts.age_insights(users).collect()]
     assert rows == [("30-49", 2, 80000.0, 38000.0, 3.0, 625.0), ("50-64", 2, 40000.0, 30250.0, 2.0, 600.0),
@@ -69,14 +69,14 @@ def test_age_bands_in_label_order(spark):
     assert by_age == ["Under 30", "30-49", "50-64", "65+"]
 
 
-def test_risk_summary(spark):
+def test_risk_summary(spark, ansi):
     users, _, _ = _inputs(spark)
     rows = {r["risk_level"]: (r["num_users"], r["avg_credit_score"])
             for r in marts.risk_summary(marts.user_level_risk(users)).collect()}
     assert rows == {"High Risk": (1, 500.0), "Low Risk": (4, 652.25), "Medium Risk": (2, 600.0)}
 
 
-def test_spend_sums_to_payments_with_customer(spark):
+def test_spend_sums_to_payments_with_customer(spark, ansi):
     users, codes, txns = _inputs(spark)
     total = marts.spend_by_category_gender(txns, codes, users).agg(F.sum("total_spent")).first()[0]
     known = txns.join(users.select(F.col("id").alias("client_id")), "client_id").agg(F.sum("amount")).first()[0]
