@@ -47,9 +47,12 @@ def rfm_scores(payments: DataFrame, as_of_epoch_seconds: int = AS_OF_EPOCH_SECON
                       F.count(F.lit(1)).alias("frequency"),
                       F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("monetary"))
                   .withColumn("recency_days", whole_days_between(F.col("_last"), as_of)))
-    ranked = strictly_better_counts(per_client, "recency_days", higher_is_better=False).drop("_rows")
-    ranked = strictly_better_counts(ranked, "frequency", higher_is_better=True).drop("_rows")
-    ranked = strictly_better_counts(ranked, "monetary", higher_is_better=True)
+    ahead = strictly_better_counts(per_client, "client_id", {
+        "recency_days": F.col("recency_days"),
+        "frequency": -F.col("frequency"),
+        "monetary": -F.col("monetary"),
+    })
+    ranked = per_client.join(ahead, "client_id")
 
     def score(ahead: str):
         return (1 + F.floor(F.lit(classes) * F.col(ahead) / F.col("_rows"))).cast("int")

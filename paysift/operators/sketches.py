@@ -114,25 +114,34 @@ def stratified_sample(df: DataFrame, stratum: str, fraction: float | dict = 0.01
     return df.where(draw < rate)
 
 
-def strictly_better_counts(df: DataFrame, value: str, higher_is_better: bool,
+def strictly_better_counts(df: DataFrame, key: str, measures: dict[str, Column],
                            bucket_width: int = 1 << 16) -> DataFrame:
-    """Add `<value>_ahead`: how many rows have a strictly better integral value,
-    and `_rows`, the total row count.
+    """Per `key` row, how many rows are strictly better on each measure.
 
-    Counts come from a histogram of distinct values cut into value buckets:
-    a window within each bucket runs over at most `bucket_width` distinct
-    values, and the window over buckets runs over value range / width rows,
-    so no window holds one row per input row.
+    `measures` maps a name to an integral column where a lower value is
+    better (negate a measure where higher is better). Returns `key`, one
+    `<name>_ahead` column per measure and `_rows`, the row count.
+
+    All measures share one histogram of (measure, value) counts. Values are
+    cut into buckets of `bucket_width`: a window within a bucket runs over at
+    most that many distinct values and the window over a measure's buckets
+    over value range / width rows, so no window holds one row per input
+    row. One join brings the counts back.
     """
-    key = (-F.col(value) if higher_is_better else F.col(value)).cast("bigint")
-    hist = df.groupBy(key.alias("_k")).agg(F.count(F.lit(1)).alias("_c"))
-    hist = hist.withColumn("_b", F.floor(F.col("_k") / bucket_width))
-    in_bucket = Window.partitionBy("_b").orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.withColumn("_below_in", F.coalesce(F.sum("_c").over(in_bucket), F.lit(0)))
-    buckets = hist.groupBy("_b").agg(F.sum("_c").alias("_bn"))
-    over_buckets = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = (buckets.withColumn("_below_b", F.coalesce(F.sum("_bn").over(over_buckets), F.lit(0)))
-               .withColumn("_rows", F.sum("_bn").over(Window.partitionBy(F.lit(1)))))
-    ahead = (hist.join(buckets, "_b")
-             .select("_k", (F.col("_below_in") + F.col("_below_b")).alias(f"{value}_ahead"), "_rows"))
-    return df.withColumn("_k", key).join(ahead, "_k").drop("_k")
+    cells = df.select(key, F.explode(F.array(*[
+        F.struct(F.lit(name).alias("_m"), col.cast("bigint").alias("_k")) for name, col in measures.items()
+    ])).alias("_c")).select(key, "_c._m", "_c._k")
+    hist = (cells.groupBy("_m", "_k").agg(F.count(F.lit(1)).alias("_n"))
+            .withColumn("_b", F.floor(F.col("_k") / bucket_width)))
+    in_bucket = Window.partitionBy("_m", "_b").orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
+    hist = hist.withColumn("_below_in", F.coalesce(F.sum("_n").over(in_bucket), F.lit(0)))
+    buckets = hist.groupBy("_m", "_b").agg(F.sum("_n").alias("_bn"))
+    earlier = Window.partitionBy("_m").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (buckets.withColumn("_below_b", F.coalesce(F.sum("_bn").over(earlier), F.lit(0)))
+               .withColumn("_rows", F.sum("_bn").over(Window.partitionBy("_m"))))
+    ahead = (hist.join(buckets, ["_m", "_b"])
+             .select("_m", "_k", (F.col("_below_in") + F.col("_below_b")).alias("_ahead"), "_rows"))
+    per_row = cells.join(ahead, ["_m", "_k"])
+    return per_row.groupBy(key).agg(
+        *[F.max(F.when(F.col("_m") == name, F.col("_ahead"))).alias(f"{name}_ahead") for name in measures],
+        F.max("_rows").alias("_rows"))
