@@ -9,6 +9,8 @@ the library, written from their definitions rather than from its code.
 
 from __future__ import annotations
 
+from paysift.sources import schemas
+
 
 def _whole(x: str) -> str:
     """Signed whole part of decimal text, cut toward zero; NULL if not decimal text."""
@@ -400,6 +402,72 @@ FROM flagship ORDER BY position"""
 SORT_AGE_GROUP = f"SELECT *, row_number() OVER (ORDER BY age_group) AS position FROM ({AGE_INSIGHTS}) ORDER BY position"
 
 
+def _profile(table: str, cols: list[str]) -> str:
+    parts = []
+    for c in cols:
+        blank = (f"count(*) FILTER (WHERE typeof({c}) = 'VARCHAR' AND {c} IS NOT NULL "
+                 f"AND regexp_replace(CAST({c} AS VARCHAR), '\\s', '', 'g') = '')")
+        parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+                     f"count(*) - count({c}) AS null_count, {blank} AS blank_count, "
+                     f"count(DISTINCT {c}) AS distinct_count FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+COLUMN_PROFILE = " UNION ALL ".join([
+    _profile("bank_users", schemas.names(schemas.USERS)),
+    _profile("cards", schemas.names(schemas.CARDS)),
+    _profile("card_txns", schemas.names(schemas.TRANSACTIONS)),
+])
+
+ORPHAN_REFERENCE_REPORT = """
+SELECT k.check_name, coalesce(h.rows, 0) AS rows, coalesce(h.distinct_ids, 0) AS distinct_ids
+FROM (VALUES ('null_client'), ('unknown_client'), ('unknown_card'), ('card_of_other_client'), ('null_mcc'),
+             ('unknown_mcc'), ('card_without_customer')) k(check_name)
+LEFT JOIN (
+  SELECT check_name, count(*) AS rows, count(DISTINCT id) AS distinct_ids FROM (
+    SELECT t.id, unnest(list_filter([
+        CASE WHEN t.client_id IS NULL THEN 'null_client' END,
+        CASE WHEN t.client_id IS NOT NULL AND u.id IS NULL THEN 'unknown_client' END,
+        CASE WHEN c.id IS NULL THEN 'unknown_card' END,
+        CASE WHEN c.id IS NOT NULL AND t.client_id IS NOT NULL AND c.client_id <> t.client_id
+             THEN 'card_of_other_client' END,
+        CASE WHEN t.mcc IS NULL THEN 'null_mcc' END,
+        CASE WHEN t.mcc IS NOT NULL AND v.code_value IS NULL THEN 'unknown_mcc' END], lambda x: x IS NOT NULL))
+      AS check_name
+    FROM card_txns t
+    LEFT JOIN (SELECT DISTINCT id FROM bank_users) u ON u.id = t.client_id
+    LEFT JOIN cards c ON c.id = t.card_id
+    LEFT JOIN (SELECT DISTINCT code_value FROM code_values WHERE code_value IS NOT NULL) v ON v.code_value = t.mcc
+    UNION ALL
+    SELECT c.id, 'card_without_customer' FROM cards c LEFT JOIN (SELECT DISTINCT id FROM bank_users) u
+      ON u.id = c.client_id WHERE u.id IS NULL)
+  GROUP BY check_name) h USING (check_name)"""
+
+LABEL_DOCS_AUDIT = """
+SELECT * FROM (
+WITH docs AS (
+  SELECT doc_name, body, coalesce(json_type(json_extract(body, '$.target')) = 'OBJECT', false) AS has_target
+  FROM fraud_label_docs),
+pairs AS (
+  SELECT d.doc_name, j.id AS pos, j.key, j.value ->> '$' AS label
+  FROM docs d, json_each(json_extract(d.body, '$.target')) j WHERE d.has_target),
+keys AS (
+  SELECT doc_name, key, count(*) AS writes, arg_max(label, pos) AS label FROM pairs GROUP BY doc_name, key),
+per_doc AS (
+  SELECT doc_name, sum(writes) AS pairs, count(*) AS distinct_keys, count(*) FILTER (WHERE writes > 1) AS repeated_keys,
+         count(*) FILTER (WHERE lower(trim(label)) = 'yes') AS yes_labels,
+         count(*) FILTER (WHERE lower(trim(label)) = 'no') AS no_labels,
+         count(*) FILTER (WHERE label IS NULL OR lower(trim(label)) NOT IN ('yes', 'no')) AS other_labels,
+         count(*) FILTER (WHERE key NOT IN (SELECT DISTINCT CAST(id AS VARCHAR) FROM card_txns)) AS unmatched_keys
+  FROM keys GROUP BY doc_name)
+SELECT d.doc_name, d.has_target,
+       CAST(coalesce(p.pairs, 0) AS BIGINT) AS pairs, coalesce(p.distinct_keys, 0) AS distinct_keys,
+       coalesce(p.repeated_keys, 0) AS repeated_keys, coalesce(p.yes_labels, 0) AS yes_labels,
+       coalesce(p.no_labels, 0) AS no_labels, coalesce(p.other_labels, 0) AS other_labels,
+       coalesce(p.unmatched_keys, 0) AS unmatched_keys
+FROM docs d LEFT JOIN per_doc p USING (doc_name))"""
+
+
 def reference_queries() -> dict[str, str]:
     """Report name -> full DuckDB query (shared prefix plus the report's SELECT)."""
     bodies = {
@@ -470,5 +538,8 @@ def reference_queries() -> dict[str, str]:
         "sort_age_group": SORT_AGE_GROUP,
         "join_transactions_mcc": TRANSACTIONS_WITH_CATEGORY,
         "join_transactions_users": TRANSACTIONS_WITH_CUSTOMER,
+        "column_profile": COLUMN_PROFILE,
+        "orphan_reference_report": ORPHAN_REFERENCE_REPORT,
+        "label_docs_audit": LABEL_DOCS_AUDIT,
     }
     return {name: INPUTS + body for name, body in bodies.items()}
