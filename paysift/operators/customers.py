@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.recode import retirement_horizon
@@ -88,8 +88,7 @@ def _assign(points: DataFrame, centers: list[list[float]], dims: int) -> DataFra
     return points.withColumn("segment", segment.cast("int")).withColumn("_d2", best)
 
 
-def customer_segments(spark: SparkSession, users: DataFrame, k: int = 5, seed: int = 11,
-                      max_rounds: int = 200) -> DataFrame:
+def customer_segments(users: DataFrame, k: int = 5, seed: int = 11, max_rounds: int = 200) -> DataFrame:
     """k-means segments of standardised customer features, run to a fixed point.
 
     Spark ML's k-means|| picks the starting centres; Lloyd rounds then run

@@ -269,7 +269,7 @@ def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
-    return customers.customer_segments(spark, users_clean(spark, root))
+    return customers.customer_segments(users_clean(spark, root))
 
 
 # ---------------------------------------------------------------- sequences
