@@ -13,6 +13,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pyspark.ml.functions import vector_to_array
+
 from paysift.functions import recode
 from paysift.functions.parsing import integer_text, money_exact, money_whole_dollars
 from paysift.operators import (cards as card_ops, cleaning, customers, dedupe, enrich, fraud, marts,
@@ -415,12 +417,11 @@ def stream_fraud_alerts(spark: SparkSession, root: str, threshold: float = 0.5)
     cards, users = cards_clean(spark, root), users_clean(spark, root)
 
     def score(stream: DataFrame) -> DataFrame:
-        feats = models.payment_features(stream, cards, users, history=history)
-        from pyspark.ml.functions import vector_to_array
-
+        passed = ("card_id", "client_id", "date", "amount")
+        feats = models.payment_features(stream, cards, users, history=history, keep=passed)
         scored = model.transform(assembler.transform(feats))
-        with_score = scored.select("id", vector_to_array("probability")[1].alias("fraud_score"))
-        return stream.select("id", "card_id", "client_id", "date", "amount").join(with_score, "id")
+        return scored.select("id", *[F.col(f"_keep_{c}").alias(c) for c in passed],
+                             vector_to_array("probability")[1].alias("fraud_score"))
 
     out = work_dir(spark, root, "streams", "fraud_alerts")
     return feeds.fraud_alerts(spark, table_path(root, "card_txns"), score, threshold,

@@ -52,3 +52,16 @@ def test_kmeans_fixed_point(spark):
     best = d.min(axis=1)
     assert np.all(d[np.arange(len(d)), seg["segment"].values] <= best + 1e-6)
     assert np.allclose(np.sqrt(d[np.arange(len(d)), seg["segment"].values]), seg["distance"].values, atol=1e-6)
+
+
+def test_stream_fraud_alerts_are_high_scores_of_real_payments(spark):
+    root = data_dir("sf0.001")
+    alerts = queries.stream_fraud_alerts(spark, root).toPandas()
+    assert (alerts["fraud_score"] >= 0.5).all() and (alerts["fraud_score"] <= 1).all()
+    # One alert per arriving row at most: re-sent copies may alert again, nothing multiplies.
+    arrivals = spark.read.parquet(f"{root}/card_txns.parquet").select("id").toPandas()["id"].value_counts()
+    per_id = alerts["id"].value_counts()
+    assert set(per_id.index) <= set(arrivals.index)
+    assert (per_id <= arrivals.loc[per_id.index]).all()
+    again = queries.stream_fraud_alerts(spark, root).toPandas()
+    assert sorted(again["id"]) == sorted(alerts["id"])
