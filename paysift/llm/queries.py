@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysift.llm import decontamination
 from paysift.llm import exact_duplicates as exact
-from paysift.llm import language
+from paysift.llm import chat, language, lineage, mixing, quality, secrets, toxicity, warc
 from paysift.llm import near_duplicates as near
 
 
@@ -47,3 +48,60 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select(
         "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 13-word windows of benchmark items."""
+    found = decontamination.benchmark_overlap(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "overlap.n_words", "overlap.n_hit", F.size("overlap.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("overlap.items", ","), 256).alias("items_sha256"),
+        decontamination.is_contaminated().alias("contaminated"),
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that the mix takes from every document, with sources weighted 5, 2 and 1 in turn."""
+    mixed = mixing.mix(_table(spark, folder, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts per pattern and the places of all findings."""
+    found = secrets.find_secrets(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "secrets")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["rank"] == secrets.KINDS.index(kind))).cast("long")
+
+    patterns = F.filter("secrets", lambda s: s["rank"] < secrets.KINDS.index("entropy"))
+    return found.select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+        F.sha2(secrets.listed(patterns), 256).alias("base_sha256"), secrets.listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from two of three labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", (_fold(3) == 1).alias("held_out"))
+    model = toxicity.fit(docs, _table(spark, folder, "labels").where(_fold(3) != 1))
+    scored = toxicity.score(docs, model).select("doc_id", "held_out", F.col("toxicity").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from four of five labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", (_fold(5) == 0).alias("held_out"))
+    model = quality.fit(docs, _table(spark, folder, "labels").where(_fold(5) != 0))
+    scored = quality.score(docs, model).select("doc_id", "held_out", F.col("quality_score").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every page to WARC archives and reports each record as read back from them."""
+    return warc.read_records(warc.archive_pages(_table(spark, folder, "pages")))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Packs conversations into training sequences, stores these, and reports each conversation as read back."""
+    ranks = chat.vocabulary()
+    return chat.conversations_in(lineage.saved(chat.pack(turns, ranks)), ranks)

@@ -15,12 +15,12 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.llm.sampling import labelled_texts
@@ -43,9 +43,12 @@ class ToxicityModel:
     slope: float
     intercept: float
 
-    def scores(self, texts: Iterable[str | None]) -> Iterator[float]:
+    def counter(self) -> GainCounter:
+        return GainCounter(self.ordinary, self.toxic, self.window, self.overlap)
+
+    def scores(self, texts: Iterable[str | None], gains: GainCounter | None = None) -> Iterator[float]:
         """Probability of toxicity for each text; None counts as the empty text."""
-        gains = GainCounter(self.ordinary, self.toxic, self.window, self.overlap)
+        gains = gains or self.counter()
         weights = np.array(self.weights)
         for text in texts:
             evidence = _bounded(gains(text or "") @ weights)
@@ -186,3 +189,24 @@ def _fit_logistic(x: np.ndarray, label: np.ndarray, prior: float) -> tuple[float
         if np.abs(step).max() < 1e-8:
             break
     return max(float(beta[0]), 0.0), float(beta[1])
+
+
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> ToxicityModel:
+    """Trains on about `per_class` labelled documents of each class; scores keep the classes' true shares."""
+    rows, counts = labelled_texts(docs, labels, "toxic", per_class)
+    model = train(rows["text"].tolist(), (rows["toxic"] == 1).tolist())
+    drawn = {value: min(n, per_class) for value, n in counts.items()}
+    odds = [(part.get(1, 0) + 0.5) / (part.get(0, 0) + 0.5) for part in (counts, drawn)]
+    return replace(model, intercept=model.intercept + math.log(odds[0] / odds[1]))
+
+
+def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """`docs(text)` with a column `toxicity` from 0 to 1; null texts count as empty."""
+
+    @F.pandas_udf("double")
+    def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        gains = model.counter()
+        for texts in batches:
+            yield pd.Series(list(model.scores(texts, gains)), dtype=float)
+
+    return docs.withColumn("toxicity", apply("text"))
