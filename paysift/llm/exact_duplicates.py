@@ -81,14 +81,14 @@ def text_groups(known: DataFrame, arriving: DataFrame, shards: int) -> DataFrame
     very many copies is a single row when shards meet.
     """
 
-    def reduced(rows: DataFrame) -> DataFrame:
-        groups = rows.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        return groups.withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(shards)))
+    both = known.select("doc_id", "digest", F.lit(False).alias("late")).union(arriving.select("doc_id", "digest", F.lit(True)))
+    reduced = both.groupBy("digest", "late").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
 
-    def look_up(index: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+    def look_up(shard: pd.DataFrame) -> pd.DataFrame:
         columns = ["digest", "keep_id", "group_size"]
+        index, rows = shard[~shard["late"]], shard[shard["late"]]
         if not len(index) or not len(rows):
-            return (index if len(index) else rows)[columns]
+            return shard[columns]
         words, wanted = _words(index["digest"]), _words(rows["digest"])
         perfect = PerfectHash.build(words)
         slots = perfect.slots(words)
@@ -104,10 +104,8 @@ def text_groups(known: DataFrame, arriving: DataFrame, shards: int) -> DataFrame
         known_rows.loc[more.index, "keep_id"] = winners.astype(known_rows["keep_id"].dtype)
         return pd.concat([known_rows, rows.loc[~repeat, columns]])
 
-    return (
-        reduced(known).groupBy("shard").cogroup(reduced(arriving).groupBy("shard"))
-        .applyInPandas(look_up, "digest binary, keep_id long, group_size long")
-    )
+    sharded = reduced.withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(shards)))
+    return sharded.groupBy("shard").applyInPandas(look_up, "digest binary, keep_id long, group_size long")
 
 
 def exact_duplicates(docs: DataFrame, shard_rows: int = 50_000) -> DataFrame:
