@@ -69,24 +69,32 @@ class LanguageModel:
         return names, scores
 
 
-def train(presences: np.ndarray, languages: list[str], landmarks: int = 256, ridge: float = 1e-2) -> LanguageModel:
-    """Fits the regression; every k-th text is a landmark. Without texts the model knows no language."""
+def _unit(packed: np.ndarray) -> np.ndarray:
+    """Presence vectors of length one, from packed bits."""
+    rows = np.unpackbits(packed, axis=1).astype(np.float32)
+    return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+
+
+def train(packed: np.ndarray, languages: list[str], landmarks: int = 256, ridge: float = 1e-2) -> LanguageModel:
+    """Fits the regression on packed presence vectors; every k-th text is a landmark.
+
+    Vectors are unpacked a few at a time. Without texts the model knows no language.
+    """
     names = tuple(sorted(set(languages)))
     if not names:
         return LanguageModel((), np.zeros((PLACES, 0), dtype=np.float32))
-    unit = presences.astype(np.float32)
-    unit /= np.sqrt(np.maximum(unit.sum(axis=1, keepdims=True), 1))
     order = np.argsort(np.array(languages), kind="stable")  # so that each language has its share of landmarks
-    chosen = unit[order[:: max(1, len(unit) // landmarks)]]
+    chosen = _unit(packed[order[:: max(1, len(packed) // landmarks)]])
     values, vectors = np.linalg.eigh((chosen @ chosen.T).astype(float))
     kept = values > 1e-6 * values.max()
     project = vectors[:, kept] / np.sqrt(values[kept])
-    features = (unit @ chosen.T) @ project
+    kernel = np.concatenate([_unit(packed[at : at + 128]) @ chosen.T for at in range(0, len(packed), 128)])
+    features = kernel @ project
     targets = (np.array(languages)[:, None] == np.array(names)).astype(float)
     share = 1 / targets.sum(axis=0)[targets.argmax(axis=1)]  # each language weighs the same
     weighted = features * share[:, None]
-    solution = np.linalg.solve(features.T @ weighted + ridge * np.eye(features.shape[1]) / len(unit), weighted.T @ targets)
-    return LanguageModel(names, (chosen.T @ (project @ solution)).astype(np.float32))
+    solution = np.linalg.solve(features.T @ weighted + ridge * np.eye(features.shape[1]) / len(packed), weighted.T @ targets)
+    return LanguageModel(names, (chosen.T @ (project @ solution).astype(np.float32)))
 
 
 def fit(docs: DataFrame, per_language: int = 500) -> LanguageModel:
@@ -101,7 +109,7 @@ def fit(docs: DataFrame, per_language: int = 500) -> LanguageModel:
     sample, _ = labelled_documents(docs, docs, "lang", per_language)
     rows = sample.select(F.col("doc_id").cast("long"), "text", "lang").mapInPandas(read, "doc_id long, lang string, seen binary")
     rows = rows.toPandas().sort_values(["doc_id", "lang"], kind="stable")
-    seen = np.unpackbits(np.frombuffer(b"".join(rows["seen"]), dtype=np.uint8)).reshape(len(rows), PLACES)
+    seen = np.frombuffer(b"".join(rows["seen"]), dtype=np.uint8).reshape(len(rows), PLACES // 8)
     return train(seen, rows["lang"].tolist())
 
 
