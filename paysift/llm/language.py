@@ -126,5 +126,6 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pd.DataFrame({"lang_pred": names, "lang_score": scores})
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "lang_score")]
+    predict = predict.asNondeterministic()  # else a filter on the language would run it twice
     found = docs.select(*kept, predict("text").alias("_language"))
     return found.select(*kept, "_language.lang_pred", "_language.lang_score")
