@@ -17,10 +17,16 @@ from paysift.llm import decontamination, exact_duplicates, language, mixing, nea
 from paysift.session import checkpoint_root
 
 
+def _renamed(docs: DataFrame, *taken: str) -> DataFrame:
+    """`docs` with other names for the columns that an operator would replace."""
+    return docs.withColumnsRenamed({name: f"{name} as given" for name in taken})
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents whose language can't be told: null texts and those without a letter. Fills in a missing lang."""
-    found = language.identify(docs, language.fit(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    given = _renamed(docs, "lang_pred", "lang_score")
+    found = language.identify(given, language.fit(given)).where(F.col("lang_pred") != language.UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*given.columns).toDF(*docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,7 +45,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents of which a twentieth or more repeats items of the benchmark table in `folder`."""
     items = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
-    return decontamination.benchmark_overlap(docs, items).where(~decontamination.is_contaminated()).select(*docs.columns)
+    given = _renamed(docs, "overlap")
+    clean = decontamination.benchmark_overlap(given, items).where(~decontamination.is_contaminated())
+    return clean.select(*given.columns).toDF(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,7 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """
     copies = mixing.mix(docs).where("copies > 0").select("doc_id", "copies")
     kept = docs.join(copies, "doc_id")
-    return kept.select(*[docs[c] for c in docs.columns if c != "copy"], F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    return kept.select(*[docs[c] for c in docs.columns if c != "copy"], F.explode(F.sequence(F.lit(1), copies["copies"])).alias("copy"))
 
 
 STAGES = [
