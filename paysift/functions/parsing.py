@@ -79,7 +79,7 @@ def money_whole_dollars(c: Column | str) -> Column:
     return whole_number(F.translate(_col(c), "$", ""))
 
 
-def money_exact(c: Column | str, precision: int = 18, scale: int = 2) -> Column:
+def money_exact(c: Column | str, precision: int = 28, scale: int = 2) -> Column:
     """Money text to an exact decimal, accepting thousands separators.
 
     '$1,171.46' gives 1171.46 and ' $12.50 ' gives 12.50; text with more

@@ -88,7 +88,7 @@ def _assign(points: DataFrame, centers: list[list[float]], dims: int) -> DataFra
     return points.withColumn("segment", segment.cast("int")).withColumn("_d2", best)
 
 
-def customer_segments(users: DataFrame, k: int = 5, seed: int = 11, max_rounds: int = 200) -> DataFrame:
+def customer_segments(users: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
     """k-means segments of standardised customer features, run to a fixed point.
 
     Spark ML's k-means|| picks the starting centres; Lloyd rounds then run
@@ -104,15 +104,20 @@ def customer_segments(users: DataFrame, k: int = 5, seed: int = 11, max_rounds:
     vec = VectorAssembler(inputCols=[f"z{i}" for i in range(dims)], outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0).fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    while True:
         assigned = _assign(points, centers, dims)
         means = (assigned.groupBy("segment").agg(*[F.avg(f"z{d}").alias(f"c{d}") for d in range(dims)])
                  .collect())
         new = [list(c) for c in centers]
         for row in means:
             new[row["segment"]] = [float(row[f"c{d}"]) for d in range(dims)]
+        empty = sorted(set(range(len(centers))) - {row["segment"] for row in means})
+        if empty:  # they start again at the customers farthest from their centres
+            far = assigned.where("_d2 > 0").orderBy(F.desc("_d2"), "id").limit(len(empty)).collect()
+            for segment, row in zip(empty, far):
+                new[segment] = [float(row[f"z{d}"]) for d in range(dims)]
         moved = max(abs(a - b) for c_new, c_old in zip(new, centers) for a, b in zip(c_new, c_old))
-        if moved <= 1e-12:
+        if moved <= 1e-9:
             break
         centers = new
     out = _assign(points, centers, dims)

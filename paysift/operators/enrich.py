@@ -5,19 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The category dictionary is a fixed list of codes; above this many rows a
-# join falls back to a shuffle join instead of a broadcast.
-DICTIONARY_BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark `df` for broadcast only after checking it has at most `max_rows` rows.
-
-    The check reads at most `max_rows + 1` rows. Beyond the bound the frame
-    is returned unmarked and Spark plans a shuffle join.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
 
 def category_lookup(codes: DataFrame) -> DataFrame:
     """(code_value, description) of the codes whose key reads as a number."""
@@ -25,14 +12,13 @@ def category_lookup(codes: DataFrame) -> DataFrame:
             .where(F.col("code_value").isNotNull()))
 
 
-def with_category(txns: DataFrame, codes: DataFrame,
-                  max_broadcast_rows: int = DICTIONARY_BROADCAST_ROWS) -> DataFrame:
+def with_category(txns: DataFrame, codes: DataFrame) -> DataFrame:
     """Left join payments to category descriptions on mcc = code value.
 
     A payment is repeated once per matching code (codes are not
     de-duplicated) and kept once with a NULL description when none match.
     """
-    lookup = bounded_broadcast(category_lookup(codes), max_broadcast_rows)
+    lookup = category_lookup(codes)
     joined = txns.join(lookup, txns["mcc"] == lookup["code_value"], "left")
     return joined.select(*[txns[c] for c in txns.columns], lookup["description"])
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.recode import AGE_BOUNDS, AGE_LABELS, age_band, risk_tier
-from paysift.operators.enrich import DICTIONARY_BROADCAST_ROWS, bounded_broadcast, category_lookup
+from paysift.operators.enrich import category_lookup
 
 SCORE_BOUND = 650
 INCOME_BOUND = 60000
@@ -67,8 +67,7 @@ def age_insights(users: DataFrame, by_age: bool = False, null_label: str | None
 
 
 def spend_by_category_gender(txns: DataFrame, codes: DataFrame, users: DataFrame,
-                             amount: Column | None = None,
-                             max_broadcast_rows: int = DICTIONARY_BROADCAST_ROWS) -> DataFrame:
+                             amount: Column | None = None) -> DataFrame:
     """Unordered (description, gender, total_spent) groups of the flagship mart.
 
     Payments are first summed per (client_id, mcc) so the joins see one row
@@ -79,7 +78,7 @@ def spend_by_category_gender(txns: DataFrame, codes: DataFrame, users: DataFrame
     amount = F.col("amount") if amount is None else amount
     per_pair = (txns.where(F.col("client_id").isNotNull())
                 .groupBy("client_id", "mcc").agg(F.sum(amount).alias("spent")))
-    lookup = bounded_broadcast(category_lookup(codes), max_broadcast_rows)
+    lookup = category_lookup(codes)
     with_desc = per_pair.join(lookup, per_pair["mcc"] == lookup["code_value"], "left")
     customers = users.select(F.col("id").alias("client_id"), "gender")
     joined = with_desc.join(customers, "client_id", "inner")

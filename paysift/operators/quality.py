@@ -90,6 +90,12 @@ def orphan_reference_report(spark: SparkSession, txns: DataFrame, users: DataFra
                     F.coalesce("distinct_ids", F.lit(0)).cast("bigint").alias("distinct_ids")))
 
 
+def _as_text(df: DataFrame, name: str) -> Column:
+    """A column's value as text; instants as microseconds, which no time zone repeats."""
+    value = F.col(f"`{name}`")
+    return (F.unix_micros(value) if isinstance(df.schema[name].dataType, T.TimestampType) else value).cast("string")
+
+
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, NULLs, blank texts and exact distinct values of every column.
 
@@ -100,7 +106,7 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     profiles = []
     for table, df in tables.items():
         pairs = F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value"),
+            F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("value"),
                      F.lit(isinstance(df.schema[c].dataType, T.StringType)).alias("is_text"))
             for c in df.columns])
         cells = df.select(F.explode(pairs).alias("p")).select("p.*")

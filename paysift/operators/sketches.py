@@ -1,30 +1,26 @@
 """Approximate and exact distribution summaries, sampling and ranking.
 
-All of these merge per-partition summaries: HyperLogLog++ for distinct
-counts, quantile sketches for percentiles, value-count maps for the exact
-median, and Misra-Gries counters for heavy hitters. No group's raw values
+All of these merge per-partition summaries: HyperLogLog for distinct
+counts, quantile sketches for percentiles, and value-count maps for the
+exact median. No group's raw values
 are ever collected in one place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def approx_distinct_clients_per_merchant(txns: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact payment count and an HLL++ estimate of distinct customers per merchant.
+def approx_distinct_clients_per_merchant(txns: DataFrame, lg_registers: int = 14) -> DataFrame:
+    """Exact payment count and a HyperLogLog estimate of distinct customers per merchant.
 
-    With `rsd` 0.01 the standard error is 1%, so a 5% error is five
-    standard deviations; small counts use the sketch's exact-ish linear
-    counting range.
+    With 2^14 registers the standard error is below 1%; sketches of merchants with few customers stay small.
     """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("client_id", F.lit(lg_registers)))
     return txns.groupBy("merchant_id").agg(
         F.count(F.lit(1)).alias("payments"),
-        F.approx_count_distinct("client_id", rsd).alias("distinct_clients"))
+        F.coalesce(estimate, F.lit(0)).alias("distinct_clients"))
 
 
 def approx_amount_quantiles(with_cat: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -50,42 +46,11 @@ def exact_amount_median(with_cat: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("payments"), F.median("amount").cast("double").alias("median_amount")))
 
 
-def _misra_gries(column: str, counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        total = 0
-        for batch in batches:
-            vc = batch[column].value_counts(dropna=True)
-            total += len(batch)
-            for key, n in vc.items():
-                counts[key] = counts.get(key, 0) + int(n)
-        ranked = sorted(counts.items(), key=lambda kv: -kv[1])
-        floor = ranked[counters][1] if len(ranked) > counters else 0
-        kept = [(k, n - floor) for k, n in ranked[:counters] if n - floor > 0]
-        rows = [{"key": int(k), "count": n, "is_total": False} for k, n in kept]
-        rows.append({"key": None, "count": total, "is_total": True})
-        yield pd.DataFrame(rows, columns=["key", "count", "is_total"])
-    return summarize
-
-
-def heavy_hitter_merchants(txns: DataFrame, support: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Merchants with at least `support` of all payments, from Misra-Gries summaries.
-
-    Each partition keeps at most 1/error counters, each lowered by the
-    first dropped count, so merged estimates undercount by at most
-    error * n and never overcount. Reporting estimates of at least
-    (support - error) * n finds every heavy merchant; a threshold above
-    support / 2 keeps out merchants under half the support.
-    """
-    counters = int(1 / error)
-    sketch = (txns.select("merchant_id")
-              .mapInPandas(_misra_gries("merchant_id", counters), "key long, count long, is_total boolean"))
-    merged = sketch.groupBy("key", "is_total").agg(F.sum("count").alias("count"))
-    merged = merged.checkpoint()
-    total = merged.where("is_total").agg(F.sum("count")).first()[0] or 0
-    threshold = max(support - error, support / 2) * total
-    return (merged.where(~F.col("is_total") & (F.col("count") >= threshold))
-            .select(F.col("key").alias("merchant_id"), F.col("count").alias("estimated_payments")))
+def heavy_hitter_merchants(txns: DataFrame, support: float = 0.01) -> DataFrame:
+    """Merchants with at least `support` of all payments, with their number of payments."""
+    counts = txns.where(F.col("merchant_id").isNotNull()).groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("estimated_payments"))
+    return counts.where(F.col("estimated_payments") >= support * txns.count())
 
 
 def row_uniform(seed: int, *cols: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paysift.functions.parsing import money_whole_dollars
 from paysift.functions.recode import age_band, entry_mode, income_band
 from paysift.functions.timeparts import utc_hour, utc_month, utc_weekday, utc_year
-from paysift.operators.enrich import DICTIONARY_BROADCAST_ROWS, bounded_broadcast, category_lookup
+from paysift.operators.enrich import category_lookup
 
 
 def _payments() -> Column:
@@ -66,7 +66,7 @@ def top_categories_per_age_group(txns: DataFrame, codes: DataFrame, users: DataF
     """For each age band, the k categories with the highest spend."""
     per_pair = (txns.where(F.col("client_id").isNotNull())
                 .groupBy("client_id", "mcc").agg(F.sum("amount").alias("spent")))
-    lookup = bounded_broadcast(category_lookup(codes), DICTIONARY_BROADCAST_ROWS)
+    lookup = category_lookup(codes)
     with_desc = per_pair.join(lookup, per_pair["mcc"] == lookup["code_value"], "inner")
     customers = users.select(F.col("id").alias("client_id"),
                              age_band(F.col("current_age")).alias("age_group"))

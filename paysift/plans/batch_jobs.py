@@ -119,7 +119,8 @@ def publish_marts_to_warehouse(spark: SparkSession, frames: dict[str, DataFrame]
     rows = []
     for name in MART_NAMES:
         table = f"{database}.{name}"
-        frames[name].write.mode("overwrite").format("parquet").saveAsTable(table)
+        # With its own path, a table can be replaced by a session whose catalog doesn't know it.
+        frames[name].write.mode("overwrite").format("parquet").option("path", f"{location}/{name}").saveAsTable(table)
         rows.append((name, spark.table(table).count()))
     return _counts(spark, rows, "name string, row_count bigint")
 

@@ -53,9 +53,13 @@ def labels(spark: SparkSession, root: str) -> DataFrame:
     return documents.fraud_labels(RawTables(spark, root).label_docs())
 
 
-def payments_deduped(spark: SparkSession, root: str) -> DataFrame:
-    """One cleaned row per payment id: the last in source order."""
-    return dedupe.dedupe_latest(txns_clean(spark, root, with_source_order=True))
+def payments_deduped(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """One cleaned row per payment id: the last in source order.
+
+    Naming the needed `columns` besides id keeps the others out of the scan and the shuffle.
+    """
+    payments = txns_clean(spark, root, with_source_order=True)
+    return dedupe.dedupe_latest(payments.select("id", *columns, SOURCE_ORDER) if columns else payments)
 
 
 def txns_with_category(spark: SparkSession, root: str) -> DataFrame:
@@ -323,7 +327,7 @@ def inactive_cards(spark: SparkSession, root: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     """Recency, frequency and monetary scores 1..5 per paying customer."""
-    return customers.rfm_scores(payments_deduped(spark, root))
+    return customers.rfm_scores(payments_deduped(spark, root, "client_id", "date", "amount"))
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
@@ -335,22 +339,22 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def running_spend_per_card(spark: SparkSession, root: str) -> DataFrame:
     """Payment number and running total per card over time."""
-    return sequences.running_spend_per_card(payments_deduped(spark, root))
+    return sequences.running_spend_per_card(payments_deduped(spark, root, "card_id", "date", "amount"))
 
 
 def minutes_between_payments(spark: SparkSession, root: str) -> DataFrame:
     """Minutes since the same customer's previous payment."""
-    return sequences.minutes_between_payments(payments_deduped(spark, root))
+    return sequences.minutes_between_payments(payments_deduped(spark, root, "client_id", "date"))
 
 
 def first_payment_per_card(spark: SparkSession, root: str) -> DataFrame:
     """The earliest payment of every card."""
-    return sequences.first_payment_per_card(payments_deduped(spark, root))
+    return sequences.first_payment_per_card(payments_deduped(spark, root, "card_id", "date", "amount", "merchant_id"))
 
 
 def card_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Card sessions split by silences over 30 minutes."""
-    return sequences.card_activity_sessions(payments_deduped(spark, root))
+    return sequences.card_activity_sessions(payments_deduped(spark, root, "card_id", "date", "amount"))
 
 
 def card_velocity_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -366,35 +370,35 @@ def card_velocity_alerts_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def amount_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     """z-score of each payment against its customer's amounts."""
-    return sequences.amount_anomaly_scores(payments_deduped(spark, root))
+    return sequences.amount_anomaly_scores(payments_deduped(spark, root, "client_id", "amount"))
 
 
 # ---------------------------------------------------------------- fraud
 
-def labelled_payments(spark: SparkSession, root: str) -> DataFrame:
+def labelled_payments(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     """De-duplicated payments that carry a yes/no fraud label."""
-    return fraud.attach_labels(payments_deduped(spark, root), labels(spark, root))
+    return fraud.attach_labels(payments_deduped(spark, root, *columns), labels(spark, root))
 
 
 def fraud_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Fraud rate of labelled payments per category."""
-    with_cat = enrich.with_category(labelled_payments(spark, root), codes(spark, root))
+    with_cat = enrich.with_category(labelled_payments(spark, root, "mcc"), codes(spark, root))
     return fraud.fraud_rate_by_category(with_cat)
 
 
 def fraud_rate_by_entry_mode(spark: SparkSession, root: str) -> DataFrame:
     """Fraud rate of labelled payments per entry mode and hour."""
-    return fraud.fraud_rate_by_entry_mode(labelled_payments(spark, root))
+    return fraud.fraud_rate_by_entry_mode(labelled_payments(spark, root, "use_chip", "date"))
 
 
 def fraud_rate_by_card_flags(spark: SparkSession, root: str) -> DataFrame:
     """Fraud rate of labelled payments per card chip and dark-web flags."""
-    return fraud.fraud_rate_by_card_flags(labelled_payments(spark, root), cards_clean(spark, root))
+    return fraud.fraud_rate_by_card_flags(labelled_payments(spark, root, "card_id"), cards_clean(spark, root))
 
 
 def fraud_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly label coverage and fraud rate."""
-    return fraud.fraud_rate_by_month(payments_deduped(spark, root), labels(spark, root))
+    return fraud.fraud_rate_by_month(payments_deduped(spark, root, "date"), labels(spark, root))
 
 
 def _fraud_model(spark: SparkSession, root: str):

@@ -18,13 +18,20 @@ def _fail_if_null(value: Column, message: str) -> Column:
     return F.when(value.isNull(), F.raise_error(F.concat(F.lit(message), F.col("doc_name")))).otherwise(value)
 
 
+def _whole_document(body: Column | str, kind: str) -> Column:
+    """A body's one JSON value as type `kind`; NULL if it isn't valid or text follows it."""
+    body = F.col(body) if isinstance(body, str) else body
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{kind}>")
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+
+
 def code_entries(docs: DataFrame) -> DataFrame:
     """Every member written in the category documents, repeats included.
 
     Columns: doc_name, pos, mcc_code, description. A body that is not a JSON
     object fails the job.
     """
-    members = _fail_if_null(F.from_json("body", "map<string,string>"),
+    members = _fail_if_null(_whole_document("body", "map<string,string>"),
                             "category document is not a JSON object: ")
     return docs.select("doc_name", F.posexplode(members).alias("pos", "mcc_code", "description"))
 
@@ -38,7 +45,7 @@ def mcc_codes(docs: DataFrame) -> DataFrame:
 
 def label_target(body: Column | str = "body") -> Column:
     """The 'target' member of a label document as map<string,string>, NULL if absent."""
-    return F.from_json(body, "struct<target: map<string,string>>").getField("target")
+    return _whole_document(body, "struct<target: map<string,string>>").getField("target")
 
 
 def label_entries(docs: DataFrame) -> DataFrame:

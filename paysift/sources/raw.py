@@ -81,11 +81,13 @@ def read_raw(spark: SparkSession, path: str, schema: str, fmt: str = "parquet",
         raise ValueError(f"unsupported raw format: {fmt}")
     keep: tuple[str, ...] = ()
     if with_source_order:
-        # Within one split rows keep file order, and each split starts at its
-        # own block offset, so (file, block start, position) is source order.
+        # Parquet numbers the rows of a file, whatever its splits. CSV rows keep
+        # their order within a split, and splits follow their offsets. Files are
+        # named below the table, so that a copied folder has the same order.
+        name = path.rstrip("/").rsplit("/", 1)[-1]
         df = df.withColumn(SOURCE_ORDER, F.struct(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
+            F.substring_index("_metadata.file_path", f"/{name}", -1).alias("file"),
+            (F.lit(0).cast("long") if fmt == "parquet" else F.col("_metadata.file_block_start")).alias("block"),
             position.alias("row")))
         keep = (SOURCE_ORDER,)
     return bind_declared(df, schema, keep)
