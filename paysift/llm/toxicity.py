@@ -29,6 +29,10 @@ from paysift.llm.sampling import labelled_texts
 WORD = re.compile(rb"[A-Za-z\x80-\xff]+")
 #: Gains of this many bytes or more are counted together.
 TOP_GAIN = 12
+#: Stems of toxic words have this many bytes or more.
+SHORTEST_STEM = 4
+#: A form of a toxic stem needs this many uses to stand in the dictionary itself; rarer ones blur the calibration.
+FREQUENT_FORM = 25
 
 
 @dataclass(frozen=True)
@@ -94,8 +98,9 @@ def _logistic(x: float) -> float:
 def class_words(texts: list[str], toxic: list[bool], ratio: float, support: float, common: int) -> tuple[bytes, bytes]:
     """Contents of the ordinary and the toxic dictionary: shared words, then those of the class.
 
-    A word counts once for each different word before it, so that one passage
-    copied into many documents weighs no more than a single use.
+    Toxic words are given by their stems, so that forms never seen in training match too, and by their
+    frequent forms, which save more bytes. A word counts once for each different word before it, so that
+    one passage copied into many documents weighs no more than a single use.
     """
     before: tuple[dict, dict] = defaultdict(set), defaultdict(set)
     for text, label in zip(texts, toxic, strict=True):
@@ -103,47 +108,43 @@ def class_words(texts: list[str], toxic: list[bool], ratio: float, support: floa
         for previous, word in zip([b"", *words], words):
             before[label][word].add(previous)
     uses = [Counter({w: len(p) for w, p in side.items()}) for side in before]
-    parts = [_part_counts(side) for side in uses]
     total = [max(1, sum(side.values())) for side in uses]
-    odds = math.log(total[0] / total[1])
-
-    def lean(word: bytes) -> float:
-        """Mean log ratio of how often toxic and ordinary text use the word's parts."""
-        return odds + float(np.mean([math.log((parts[1][p] + 0.5) / (parts[0][p] + 0.5)) for p in _parts(word)]))
-
-    least = max(6, support * sum(toxic))
-    typical = [
-        w for w, n in sorted(uses[1].items(), key=lambda x: (x[1], x[0]))
-        if n >= least and n / total[1] >= ratio * (uses[0][w] + 0.5) / total[0] and lean(w) >= math.log(ratio) / 2
-    ]
-    usual = [w for w, _ in sorted(uses[0].items(), key=lambda x: (-x[1], x[0])) if w not in set(typical)]
-    own = b" ".join(typical)
-    telling = {p: math.log((parts[1][p] + 0.5) / (parts[0][p] + 0.5)) + odds for w in typical for p in _parts(w)}
-
-    def likeness(word: bytes) -> float:
-        return uses[0][word] * sum(max(0.0, telling.get(p, 0.0)) for p in _parts(word))
-
-    # Ordinary words that resemble toxic ones, equally long together, so that match distances agree.
-    alike = sorted(usual[common:], key=lambda w: (likeness(w), w))
-    tail = b" ".join(alike)[-len(own) :].rjust(len(own)) if own else b""
+    typical = tuple(typical_stems(uses, total, ratio, max(6, support * sum(toxic))))
+    usual = [w for w, _ in sorted(uses[0].items(), key=lambda x: (-x[1], x[0])) if not (w + b" ").startswith(typical)]
+    frequent = max(FREQUENT_FORM, support * sum(toxic))
+    forms = sorted((n, w) for w, n in uses[1].items() if n >= frequent and (w + b" ").startswith(typical))
+    own = b" ".join([*(w for _, w in forms if w + b" " not in typical), *(stem.strip() for stem in typical)])
+    # Other ordinary words, equally long together, so that match distances agree.
+    tail = b" ".join(reversed(usual[common:]))[-len(own) :].rjust(len(own)) if own else b""
     shared = b" ".join(reversed(usual[:common])) + b" "
     return shared + tail + b" ", shared + own + b" "
 
 
-def _parts(word: bytes, length: int = 6) -> list[bytes]:
-    padded = b" " + word + b" "
-    return [padded[i : i + length] for i in range(max(1, len(padded) - length + 1))]
+def typical_stems(uses: list[Counter], total: list[int], ratio: float, least: float) -> list[bytes]:
+    """Beginnings of words that toxic text uses at least `ratio` times as often as ordinary text, the most used last.
 
-
-def _part_counts(uses: Counter) -> Counter:
-    counts: Counter = Counter()
-    for word, n in uses.items():
-        for part in _parts(word):
-            counts[part] += n
-    return counts
-
-
-def train(texts: list[str], toxic: list[bool], window: int = 128, overlap: int = 16,
+    The shortest such beginning stands for all its words, and grows as long as nearly all of them share the
+    next letter; a whole word ends in a space.
+    """
+    stems = []
+    for side in uses:
+        counts: Counter = Counter()
+        for word, n in side.items():
+            for end in range(SHORTEST_STEM, len(word) + 2):
+                counts[(word + b" ")[:end]] += n
+        stems.append(counts)
+    chosen: dict[bytes, int] = {}
+    for stem, n in sorted(stems[1].items(), key=lambda x: (len(x[0]), x[0])):
+        if any(stem[:end] in chosen for end in range(SHORTEST_STEM, len(stem))):
+            if n >= 0.9 * chosen.get(stem[:-1], math.inf):
+                del chosen[stem[:-1]]
+                chosen[stem] = n
+        elif n >= least and n / total[1] >= ratio * (stems[0][stem] + 0.5) / total[0]:
+            chosen[stem] = n
+    return sorted(chosen, key=lambda stem: (chosen[stem], stem))
+
+
+def train(texts: list[str], toxic: list[bool], window: int = 64, overlap: int = 16,
           ratio: float = 20.0, support: float = 0.025, common: int = 2500) -> ToxicityModel:
     """Builds the dictionaries from one half of the texts and calibrates gains on the other, then on both.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -213,6 +213,14 @@ def test_classifiers_tell_held_out_texts_apart(spark):
     assert quality.score(new, quality.fit(nothing, nothing)).where("quality_score BETWEEN 0 AND 1").count() == new.count()
 
 
+def test_toxic_words_are_learned_by_their_stems():
+    ordinary = Counter({b"house": 500, b"vile": 40, b"with": 460})
+    toxic = Counter({b"house": 60, b"vilewretch": 9, b"vilewretches": 8, b"vilewretched": 7, b"brute": 12, b"rare": 1})
+    stems = toxicity.typical_stems([ordinary, toxic], [1000, 97], ratio=20, least=6)
+    assert stems == [b"brute ", b"vilewretch"]
+    assert toxicity.typical_stems([ordinary, Counter()], [1000, 1], ratio=20, least=6) == []
+
+
 def test_pipeline_stages_keep_clashing_columns(spark, tmp_path):
     import corpus_pipeline
 
