@@ -23,9 +23,12 @@ def _renamed(docs: DataFrame, *taken: str) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents whose language can't be told: null texts and those without a letter. Fills in a missing lang."""
+    """Drops null texts and those without a letter. Fills in a missing lang, unless no document has one to learn from."""
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.where(language.has_letter("text"))
     given = _renamed(docs, "lang_pred", "lang_score")
-    found = language.identify(given, language.fit(given)).where(F.col("lang_pred") != language.UNDETERMINED)
+    found = language.identify(given, model).where(F.col("lang_pred") != language.UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*given.columns).toDF(*docs.columns)
 
 

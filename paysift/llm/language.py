@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.llm.sampling import labelled_documents
@@ -113,6 +113,16 @@ def fit(docs: DataFrame, per_language: int = 500) -> LanguageModel:
     return train(seen, rows["lang"].tolist())
 
 
+def has_letter(text: str) -> Column:
+    """Whether the column `text` has a letter, as `identify` needs; null has none."""
+
+    @F.pandas_udf("boolean")
+    def search(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(t) and bool(LETTER.search(t)) for t in texts], dtype=bool)
+
+    return search(text)
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """`docs` with the columns lang_pred and lang_score; equal columns of `docs` are replaced.
 

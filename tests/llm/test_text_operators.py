@@ -232,3 +232,10 @@ def test_pipeline_stages_keep_clashing_columns(spark, tmp_path):
         assert kept.columns == docs.columns and {r.lang_pred for r in kept.collect()} == {"given"}
     mixed = corpus_pipeline.mix_sources(spark, docs, str(tmp_path))
     assert mixed.columns == [*docs.columns, "copy"] and {r.copies for r in mixed.collect()} == {9}
+
+
+def test_pipeline_keeps_texts_when_no_language_is_known(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "some words", None), (2, "ж", None), (3, None, None), (4, "12 !", None)], "doc_id long, text string, lang string")
+    assert {tuple(r) for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {(1, "some words", None), (2, "ж", None)}
