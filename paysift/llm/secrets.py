@@ -1,10 +1,12 @@
 """Finds credentials in text: known patterns, and strings that look random.
 
 Patterns catch assigned passwords and keys, cloud access ids and long hex
-strings. Further candidates are long runs of one character class; a window
-slides over each, its character counts are updated by the one that enters and
-the one that leaves, and the run is reported if the window's Shannon entropy
-ever reaches the class's threshold, unless an allow-list pattern explains it.
+strings. Further candidates are long runs of one character class. Each run goes
+to the smallest class that holds it, since random strings of fewer characters
+reach less entropy. A window slides over each run, its character counts are
+updated by the one that enters and the one that leaves, and the run is reported
+if the window's Shannon entropy ever reaches the class's threshold, unless an
+allow-list pattern explains it.
 
 Everything is a column expression. Positions count code points, from 0, with
 the end exclusive.
@@ -25,11 +27,22 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
 #: Character classes: alphabet, pattern of candidates, and entropy in bits that a window must reach.
+#: Of random 20-character strings of one case and digits, 99 in 100 reach 3.3 bits, also if only 32 characters are in use.
 CLASSES = (
     ("0123456789abcdefABCDEF", r"(?<![0-9A-Za-z+/_])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{20,}(?![0-9A-Za-z+/_])", 3.2),
+    (
+        "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
+        r"(?<![0-9A-Za-z+/_])(?=[A-Z]*[0-9])(?=[0-9A-F]*[G-Z])[0-9A-Z]{20,}(?![0-9A-Za-z+/_])",
+        3.3,
+    ),
+    (
+        "abcdefghijklmnopqrstuvwxyz0123456789",
+        r"(?<![0-9A-Za-z+/_])(?=[a-z]*[0-9])(?=[0-9a-f]*[g-z])[0-9a-z]{20,}(?![0-9A-Za-z+/_])",
+        3.3,
+    ),
     (
         "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_",
-        r"(?<![0-9A-Za-z+/_])(?=[A-Za-z+/_]*[0-9])(?=[0-9A-Fa-f]*[G-Zg-z+/_])[0-9A-Za-z+/_]{20,}",
+        r"(?<![0-9A-Za-z+/_])(?=[A-Za-z+/_]*[0-9])(?=[0-9A-Fa-f]*[G-Zg-z+/_])(?=[0-9A-Z]*[a-z+/_])(?=[0-9a-z]*[A-Z+/_])[0-9A-Za-z+/_]{20,}",
         3.9,
     ),
 )

@@ -151,6 +151,14 @@ def test_entropy_finds_random_strings_only(spark):
     assert [secrets.KINDS[s["rank"]] for r in secrets.find_secrets(docs).collect() for s in r.secrets] == ["entropy"]
 
 
+@pytest.mark.parametrize("alphabet", ["ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "abcdefghijklmnopqrstuvwxyz0123456789"])
+def test_entropy_finds_random_keys_of_one_case(spark, alphabet):
+    rng = random.Random(6)
+    keys = ["".join(rng.choices(alphabet, k=31)) + "7" for _ in range(300)]  # made up for the test
+    found = secrets.find_secrets(spark.createDataFrame([(f"key {key}.",) for key in keys], "text string")).collect()
+    assert sum([(s.start, s.end) for s in r.secrets if s["rank"] == 3] == [(4, 36)] for r in found) >= 297
+
+
 def test_archives_give_back_every_page(spark):
     big = "<p>é\r\n\r\n</p>" * 200
     rows = [(1, "http://a", big), (5, None, big), (3, "x\r\ny", big), (4, "u", None), (6, "u", "small"), (7, "u", "small"), (8, "u", "WARC/1.1\r\nContent-Length: 5\r\n\r\n")]
