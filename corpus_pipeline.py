@@ -33,9 +33,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents with equal texts, keeps the one with the smallest doc_id; documents without an id stay."""
-    repeats = exact_duplicates.exact_duplicates(docs).where("doc_id <> keep_id")
-    return docs.join(repeats.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Of documents with equal texts, keeps one row with the smallest doc_id, and one without an id if there is any."""
+    given = _renamed(docs, "digest")
+    found = exact_duplicates.exact_duplicates(docs).where("doc_id <> keep_id").select("doc_id", "digest").distinct()
+    single = given.withColumn("digest", exact_duplicates.text_digest()).dropDuplicates(["doc_id", "digest"])
+    return single.join(found, ["doc_id", "digest"], "left_anti").select(*given.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -56,11 +58,13 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats or drops documents so that sources reach their target shares; `copy` numbers a document's copies from 1.
 
-    Documents without an id or without words are not part of the mix.
+    Documents without words are not part of the mix.
     """
-    copies = mixing.mix(docs).where("copies > 0").select("doc_id", "copies")
-    kept = docs.join(copies, "doc_id")
-    return kept.select(*[docs[c] for c in docs.columns if c != "copy"], F.explode(F.sequence(F.lit(1), copies["copies"])).alias("copy"))
+    docs = docs.drop("copy")
+    given = _renamed(docs, "mix")
+    copies = F.sequence(F.lit(1), "mix.copies")
+    mixed = mixing.with_copies(given).where("mix.copies > 0").select(*given.columns, F.explode(copies))
+    return mixed.toDF(*docs.columns, "copy")
 
 
 STAGES = [

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.llm.lineage import saved
@@ -68,10 +68,10 @@ def _words(digests: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(digests), dtype="<u8").reshape(-1, 4)
 
 
-def text_digests(docs: DataFrame) -> DataFrame:
-    """(doc_id, digest): SHA-256 of each text with every run of ASCII white space as one space; null is empty."""
+def text_digest() -> Column:
+    """SHA-256 of the column `text` with every run of ASCII white space as one space; null is empty."""
     normal = F.regexp_replace(F.coalesce("text", F.lit("")), SPACES, " ")
-    return docs.select("doc_id", F.unhex(F.sha2(normal.cast("binary"), 256)).alias("digest"))
+    return F.unhex(F.sha2(normal.cast("binary"), 256))
 
 
 def text_groups(known: DataFrame, arriving: DataFrame, shards: int) -> DataFrame:
@@ -116,7 +116,7 @@ def exact_duplicates(docs: DataFrame, shard_rows: int = 50_000) -> DataFrame:
     doc_id arrive too; a group of only such rows has no keep_id. Repeated rows
     count as copies. Other columns are ignored.
     """
-    digests = saved(text_digests(docs.select(F.col("doc_id").cast("long"), "text")))
+    digests = saved(docs.select(F.col("doc_id").cast("long"), text_digest().alias("digest")))
     low, high, rows = digests.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
     earlier = F.coalesce(F.col("doc_id") <= (low or 0) + ((high or 0) - (low or 0)) // 2, F.lit(False))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -43,56 +43,94 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most: float) ->
     return levels.select("source", "source_size", target.alias("target"))
 
 
-def _quotient(seed: int, mean_size: Column) -> Column:
+def _quotient(seed: int, size: Column, mean_size: Column) -> Column:
     """Random odds over inclusion odds, mapped to (0, 1) in the same order."""
     steps = 1 << 52
     uniform = (F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(steps)) + 0.5) / F.lit(float(steps))
-    odds = uniform / (1 - uniform) / (F.col("size") / mean_size)
+    odds = uniform / (1 - uniform) / (size / mean_size)
     return odds / (1 + odds)
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3, seed: int = 1, ranges: int = 1024) -> DataFrame:
-    """(doc_id, source, size, source_size, target, copies) for every row of `docs(doc_id, source, text)`.
+def _with_source(rows: DataFrame, of: DataFrame) -> DataFrame:
+    """`rows` with the columns of a table that has one row per source."""
+    return rows.join(of.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
 
-    size counts words, null texts have none; copies says how often the mix
-    takes the document, 0 to `most` times. Null is a source of its own. The
-    draw depends on doc_id and `seed` alone, so a rerun takes the same copies.
+
+def _cuts(sized: DataFrame, weights: tuple[float, ...], most: int, seed: int, ranges: int) -> DataFrame:
+    """What decides about each document of a source, from (doc_id, source, size): one row per source.
+
+    Every document is taken `whole` times, and once more if its quotient's range
+    is below `last`, its place (quotient, doc_id, size) is up to `cut`, or its
+    place is `fitting`.
     """
-    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = saved(docs.select("doc_id", "source", words.alias("size")))
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg(F.when(F.col("size") > 0, F.col("size"))).alias("mean_size"))
-    means = totals.select(F.col("source").alias("of"), "mean_size")
+    means = totals.select("source", "mean_size")
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
     plan = source_targets(totals.select("source", "source_size"), weights, most).withColumn("whole", whole)
     plan = plan.withColumn("missing", F.col("target") - F.col("whole") * F.col("source_size"))
-    plan = saved(plan.join(means, F.col("source").eqNullSafe(F.col("of"))).drop("of"))
+    plan = saved(_with_source(plan, means))
 
-    def with_source(rows: DataFrame, of: DataFrame) -> DataFrame:
-        return rows.join(of.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
+    quotient = _quotient(seed, F.col("size"), F.col("mean_size"))
+    drawn = _with_source(sized.where("size > 0"), plan.select("source", "missing", "mean_size")).withColumn("quotient", quotient)
+    drawn = drawn.withColumn("range", F.floor(F.col("quotient") * ranges).cast("int"))
+    drawn = saved(drawn.select("source", "missing", "range", F.struct("quotient", "doc_id", "size").alias("place")))
 
-    drawn = with_source(sized, plan).withColumn("quotient", F.when(F.col("size") > 0, _quotient(seed, F.col("mean_size"))))
-    drawn = saved(drawn.withColumn("range", F.floor(F.col("quotient") * ranges).cast("int")).drop("mean_size"))
-
-    per_range = drawn.where("size > 0").groupBy("source", "range").agg(F.sum("size").alias("words"), F.first("missing").alias("missing"))
+    per_range = drawn.groupBy("source", "range").agg(F.sum("place.size").alias("words"), F.first("missing").alias("missing"))
     up_to = F.sum("words").over(Window.partitionBy("source").orderBy("range"))
-    last = (
+    last = saved(
         per_range.withColumn("up_to", up_to).where("up_to > missing").groupBy("source")
         .agg(F.min("range").alias("last"), F.min(F.col("up_to") - F.col("words")).alias("before"))
     )
-    cut = with_source(drawn, last)
-    in_order = Window.partitionBy("source").orderBy("quotient", "doc_id", "size")
-    reached = F.col("before") + F.sum("size").over(in_order)
-    rest = cut.where("range IS NULL OR last IS NULL OR range <> last").withColumn("taken", F.coalesce(F.col("range") < F.coalesce("last", F.lit(ranges)), F.lit(False)))
-    edge = cut.where("range = last").withColumn("taken", reached <= F.col("missing"))
-    chosen = saved(rest.unionByName(edge).drop("last", "before", "range"))
+    reached = F.col("before") + F.sum("place.size").over(Window.partitionBy("source").orderBy("place"))
+    edge = _with_source(drawn, last).where("range = last").withColumn("reached", reached)
+    cut = edge.where("reached <= missing").groupBy("source").agg(F.max("place").alias("cut"), F.max("reached").alias("reached"))
+    cuts = saved(_with_source(_with_source(plan, last), cut).withColumn("gap", F.col("missing") - F.coalesce("reached", "before", "source_size")))
 
     # One more document, the one that best fits the words that are still missing.
-    gaps = chosen.groupBy("source").agg((F.first("missing") - F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0))).alias("gap"))
-    off = F.abs(F.col("size") - F.col("gap"))
-    fitting = (
-        with_source(chosen.where("size > 0 AND NOT taken"), gaps).where(off < F.col("gap")).groupBy("source")
-        .agg(F.min_by("doc_id", F.struct(off, "quotient", "doc_id")).alias("fitting"))
-    )
-    extra = (F.col("taken") | F.coalesce(F.col("doc_id") == F.col("fitting"), F.lit(False))).cast("int")
-    copies = F.when(F.col("size") > 0, F.col("whole") + extra).otherwise(0)
-    return with_source(chosen, fitting).select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
+    left = _with_source(drawn, cuts.select("source", "last", "cut", "gap")).where("range >= last AND (cut IS NULL OR place > cut)")
+    off = F.abs(F.col("place.size") - F.col("gap"))
+    fitting = left.where(off < F.col("gap")).groupBy("source").agg(F.min(F.struct(off.alias("off"), "place")).alias("best"))
+    return saved(_with_source(cuts, fitting.select("source", F.col("best.place").alias("fitting"))))
+
+
+def _decided(rows: DataFrame, size: Column, cuts: DataFrame, seed: int, ranges: int) -> DataFrame:
+    """`rows(doc_id, source)` with `mix`: size, source_size, target and copies of each document."""
+    cut = F.col("mix")
+
+    def decide(size: Column) -> Column:
+        quotient = _quotient(seed, size, cut["mean_size"])
+        place = F.struct(quotient.alias("quotient"), F.col("doc_id"), size.alias("size"))
+        in_order = cut["last"].isNull() | (F.floor(quotient * ranges) < cut["last"]) | F.coalesce(place <= cut["cut"], F.lit(False))
+        extra = (in_order | F.coalesce(place == cut["fitting"], F.lit(False))).cast("int")
+        copies = F.when(size > 0, cut["whole"] + extra).otherwise(0)
+        return F.struct(size.alias("size"), cut["source_size"], cut["target"], copies.alias("copies"))
+
+    joined = rows.join(cuts.select(F.struct("*").alias("mix")), F.col("source").eqNullSafe(F.col("mix.source")), "left")
+    return joined.withColumn("mix", F.transform(F.array(size), decide)[0])  # words are counted once
+
+
+def _sizes(docs: DataFrame) -> tuple[Column, DataFrame]:
+    """The number of words of `text`, none if it is null; and (doc_id, source, size) of all documents."""
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return words, saved(docs.select("doc_id", "source", words.alias("size")))
+
+
+def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3, seed: int = 1, ranges: int = 1024) -> DataFrame:
+    """(doc_id, source, size, source_size, target, copies) for every row of `docs(doc_id, source, text)`.
+
+    size counts words, null texts have none; copies says how often the mix
+    takes the document, 0 to `most` times. Null is a source of its own. The
+    draw depends on doc_id and `seed` alone, so a rerun takes the same copies.
+    """
+    _, sized = _sizes(docs)
+    decided = _decided(sized, F.col("size"), _cuts(sized, weights, most, seed, ranges), seed, ranges)
+    return decided.select("doc_id", "source", "mix.size", "mix.source_size", "mix.target", "mix.copies")
+
+
+def with_copies(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3, seed: int = 1, ranges: int = 1024) -> DataFrame:
+    """`docs` with `mix`, a struct of what `mix` finds for the row: size, source_size, target and copies.
+
+    Nothing is looked up by doc_id, so rows stay single where ids repeat.
+    """
+    words, sized = _sizes(docs)
+    return _decided(docs, words, _cuts(sized, weights, most, seed, ranges), seed, ranges)

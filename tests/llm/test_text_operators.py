@@ -247,3 +247,14 @@ def test_pipeline_keeps_texts_when_no_language_is_known(spark):
 
     docs = spark.createDataFrame([(1, "some words", None), (2, "ж", None), (3, None, None), (4, "12 !", None)], "doc_id long, text string, lang string")
     assert {tuple(r) for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {(1, "some words", None), (2, "ж", None)}
+
+
+def test_pipeline_keeps_repeated_rows_once(spark):
+    import corpus_pipeline
+
+    rows = [(i, f"text {i} of its own", "a") for i in range(20)]
+    docs = spark.createDataFrame(rows * 3 + [(3, "text 1 of its own", "a"), (7, "another text", "a")], "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_exact_duplicates(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == sorted([*rows, (7, "another text", "a")])
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").groupBy("doc_id", "text", "copy").count()
+    assert {r["count"] for r in mixed.where("text <> 'another text'").collect()} <= {1, 3}
