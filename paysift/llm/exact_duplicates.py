@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from paysift.llm.lineage import saved
 
 SPACES = r"[\x20\x09-\x0D]+"
+#: Stands for a missing id; no id is larger.
+NO_ID = (1 << 63) - 1
 
 
 @dataclass(frozen=True)
@@ -78,14 +80,18 @@ def text_groups(known: DataFrame, arriving: DataFrame, shards: int) -> DataFrame
     """(digest, keep_id, group_size) of all texts in two tables of (doc_id, digest).
 
     Both sides are first reduced to one row per digest, so that a text with
-    very many copies is a single row when shards meet.
+    very many copies is a single row when shards meet. Whether a text has an id
+    at all is a column of its own: a column of numbers with a null would reach
+    pandas as floats, which round large ids.
     """
 
     both = known.select("doc_id", "digest", F.lit(False).alias("late")).union(arriving.select("doc_id", "digest", F.lit(True)))
-    reduced = both.groupBy("digest", "late").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    reduced = both.groupBy("digest", "late").agg(
+        F.coalesce(F.min("doc_id"), F.lit(NO_ID)).alias("keep_id"), (F.count("doc_id") > 0).alias("has_id"), F.count(F.lit(1)).alias("group_size")
+    )
 
     def look_up(shard: pd.DataFrame) -> pd.DataFrame:
-        columns = ["digest", "keep_id", "group_size"]
+        columns = ["digest", "keep_id", "has_id", "group_size"]
         index, rows = shard[~shard["late"]], shard[shard["late"]]
         if not len(index) or not len(rows):
             return shard[columns]
@@ -100,12 +106,13 @@ def text_groups(known: DataFrame, arriving: DataFrame, shards: int) -> DataFrame
         known_rows = index[columns].reset_index(drop=True)
         more = rows.loc[repeat, columns].set_index(row[repeat])
         known_rows.loc[more.index, "group_size"] += more["group_size"]
-        winners = pd.concat([known_rows.loc[more.index, "keep_id"], more["keep_id"]], axis=1).min(axis=1)
-        known_rows.loc[more.index, "keep_id"] = winners.astype(known_rows["keep_id"].dtype)
+        known_rows.loc[more.index, "keep_id"] = np.minimum(known_rows.loc[more.index, "keep_id"], more["keep_id"])
+        known_rows.loc[more.index, "has_id"] |= more["has_id"]
         return pd.concat([known_rows, rows.loc[~repeat, columns]])
 
     sharded = reduced.withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(shards)))
-    return sharded.groupBy("shard").applyInPandas(look_up, "digest binary, keep_id long, group_size long")
+    groups = sharded.groupBy("shard").applyInPandas(look_up, "digest binary, keep_id long, has_id boolean, group_size long")
+    return groups.select("digest", F.when(F.col("has_id"), F.col("keep_id")).alias("keep_id"), "group_size")
 
 
 def exact_duplicates(docs: DataFrame, shard_rows: int = 50_000) -> DataFrame:

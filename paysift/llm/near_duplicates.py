@@ -151,14 +151,16 @@ def links_in_order(keys: np.ndarray, prints: np.ndarray, max_bits: int, small: i
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, simhash) of every document; the 64 bits are held in a signed long."""
+    """(doc_id, simhash) of every document; the 64 bits are held in a signed long.
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            prints = [fingerprint(text, shingle_words) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "simhash": np.array(prints, dtype=np.uint64).view(np.int64)})
+    Only texts go through pandas, which would round large ids next to a null.
+    """
+
+    @F.pandas_udf("long")
+    def sign(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(text, shingle_words) for text in texts], dtype=np.uint64).view(np.int64))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(sign, "doc_id long, simhash long")
+    return docs.select(F.col("doc_id").cast("long"), sign("text").alias("simhash"))
 
 
 def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:

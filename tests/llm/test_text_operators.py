@@ -258,3 +258,16 @@ def test_pipeline_keeps_repeated_rows_once(spark):
     assert sorted(map(tuple, kept.collect())) == sorted([*rows, (7, "another text", "a")])
     mixed = corpus_pipeline.mix_sources(spark, docs, "").groupBy("doc_id", "text", "copy").count()
     assert {r["count"] for r in mixed.where("text <> 'another text'").collect()} <= {1, 3}
+
+
+def test_large_ids_stay_exact_beside_a_missing_one(spark):
+    large = 2**60 + 1
+    rows = [(large + 2 * i, f"text {i} {'abcdefghij'[i % 10] * 5} of its own") for i in range(40)] + [(None, "no id"), (None, "text 1 bbbbb of its own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    exact = exact_duplicates.exact_duplicates(docs, shard_rows=1).where("doc_id IS NOT NULL").collect()
+    assert len(exact) == 40 and all(r.keep_id == r.doc_id for r in exact)
+    digests = docs.select("doc_id", exact_duplicates.text_digest().alias("digest"))
+    one_shard = exact_duplicates.text_groups(digests.where("doc_id IS NOT NULL"), digests.where("doc_id IS NULL"), 1).collect()
+    assert {r.keep_id for r in one_shard} == {r[0] for r in rows} and sum(r.group_size for r in one_shard) == 42
+    near = near_duplicates.near_duplicate_groups(docs, 4, 4).collect()
+    assert {r.doc_id for r in near} == {r[0] for r in rows}
