@@ -1,8 +1,8 @@
 """Whole-table runs of the text operators, as functions of (spark, folder).
 
 The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id,
-toxic, quality), `benchmark` (item_id, text) and `pages` (page_id, html), each
-as a Parquet table named after it.
+toxic, quality), `benchmark` (item_id, text), `pages` (page_id, html) and
+`embeddings` (vec_id, embedding, label), each as a Parquet table named after it.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from paysift.llm import decontamination
 from paysift.llm import exact_duplicates as exact
-from paysift.llm import chat, language, lineage, mixing, quality, secrets, toxicity, warc
+from paysift.llm import chat, hard_negatives, language, lineage, mixing, near_vectors, quality, secrets, toxicity, warc
+from paysift.llm import fill_in_middle as middles
 from paysift.llm import near_duplicates as near
 
 
@@ -105,3 +106,22 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Packs conversations into training sequences, stores these, and reports each conversation as read back."""
     ranks = chat.vocabulary()
     return chat.conversations_in(lineage.saved(chat.pack(turns, ranks)), ranks)
+
+
+def filled_in_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Reorders every document for fill-in-the-middle training, restores it, and reports both texts' digests."""
+    trip = middles.round_trip(middles.rearranged(_table(spark, folder, "documents")))
+    return trip.withColumnRenamed("lines", "n")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every embedding among those with a cosine of 0.95 or more."""
+    found = near_vectors.near_vector_groups(_table(spark, folder, "embeddings"), cosine=0.95)
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def mined_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding; every seventh row has its label moved on by one, to make wrong labels."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, folder, "embeddings").withColumn("label", moved)
+    return hard_negatives.hard_negatives(rows, F.col("vec_id") % 50 == 0)
