@@ -21,7 +21,8 @@ from itertools import groupby
 from typing import NamedTuple
 
 from pyspark import RDD
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: What opens the prefix, the suffix and the middle. Texts that hold one of these stay as they are.
 MARKERS = ("<P>", "<S>", "<M>")
@@ -29,6 +30,8 @@ PREFIX, SUFFIX, MIDDLE = MARKERS
 #: Order of the parts by form; the parts of an original are in the order prefix, middle, suffix.
 FORMS = {"psm": (PREFIX, SUFFIX, MIDDLE), "spm": (SUFFIX, PREFIX, MIDDLE)}
 ORIGINAL = (PREFIX, MIDDLE, SUFFIX)
+#: Text that one partition holds on average.
+PARTITION_BYTES = 1 << 25
 #: The place of a row's description, ahead of its pieces.
 HEAD = (-1, 0)
 
@@ -109,9 +112,10 @@ def rearranged(
                 for at, piece in enumerate(cut_text(content, piece_chars)):
                     yield (row, (order, at)), piece if at else marker + piece
 
+    # Texts are sorted in Python workers, so partitions follow their volume and not that of compressed files.
+    volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     texts = docs.select("doc_id", "text").rdd
-    # Smaller partitions than those read: their texts are sorted in a Python worker.
-    return _sorted(texts.mapPartitionsWithIndex(emit), 4 * texts.getNumPartitions())
+    return _sorted(texts.mapPartitionsWithIndex(emit), max(texts.getNumPartitions(), volume // PARTITION_BYTES + 1))
 
 
 def _by_row(pieces: Iterable[tuple]) -> Iterator[tuple[int, Head, Iterator[tuple]]]:
@@ -144,8 +148,6 @@ def restored(pieces: RDD) -> RDD:
 
 def _frame(pieces: RDD, read: Callable[[Iterator[str]], str], name: str) -> DataFrame:
     """One row per document: its description and what `read` makes of its pieces, as column `name`."""
-    from pyspark.sql import SparkSession
-
     def rows(items: Iterable[tuple]) -> Iterator[tuple]:
         for _, head, texts in _by_row(items):
             yield (*head, read(piece for _, piece in texts))
