@@ -87,7 +87,9 @@ def per_pair(blocks: DataFrame, compare: Callable[[pd.DataFrame, np.ndarray], pd
 
 def spanning_links(nodes: np.ndarray, units: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links that join each group of near vectors, one fewer than the group has members."""
-    left = np.arange(len(nodes))
+    left = np.flatnonzero(np.concatenate([
+        (units[at : at + 512] @ units.T >= cosine).sum(axis=1) > 1 for at in range(0, len(units), 512)
+    ]))  # most vectors of a bucket are near none but themselves
     while len(left) > 1:
         reached, left = left[:1], left[1:]
         while len(reached) and len(left):
