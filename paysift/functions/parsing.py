@@ -60,14 +60,14 @@ def integer_text(c: Column | str, dtype: str = "int") -> Column:
     return _whole_to_integral(c, c.rlike(_INTEGER_TEXT), dtype)
 
 
-def whole_number(c: Column | str) -> Column:
-    """Signed whole part of decimal text, cut toward zero, as a 32-bit int.
+def whole_number(c: Column | str, dtype: str = "int") -> Column:
+    """Signed whole part of decimal text, cut toward zero, as a 32-bit int or another integer type.
 
     '14.57' gives 14, '-77.99' gives -77, '.5' gives 0 and ' 12 ' gives 12;
     '1,200', '1e3', letters, empty text and out-of-range values give NULL.
     """
     c = _col(c)
-    return _whole_to_integral(c, c.rlike(_DECIMAL_TEXT), "int")
+    return _whole_to_integral(c, c.rlike(_DECIMAL_TEXT), dtype)
 
 
 def money_whole_dollars(c: Column | str) -> Column:

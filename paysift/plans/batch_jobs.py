@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from paysift.functions.timeparts import utc_month_number, utc_year
 from paysift.operators import cleaning, marts
 from paysift.operators.quality import mask_cards
-from paysift.sources import documents, schemas
-from paysift.sources.raw import SOURCE_ORDER, RawTables, bind_declared, table_path
+from paysift.sources import label_files, schemas
+from paysift.sources.raw import SOURCE_ORDER, bind_declared, source_file_frames, table_path
 
 # Mart names as published, in publishing order.
 MART_NAMES = ("retire_insights", "low_credit_score_x_high_income", "total_spent_sex_mcc",
@@ -40,31 +40,24 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
-def staged_frames(spark: SparkSession, raw_root: str) -> dict[str, DataFrame]:
-    """The five staged tables as lazy DataFrames, typed from the raw folder."""
-    raw = RawTables(spark, raw_root)
-    return {
-        "mcc": documents.mcc_codes(raw.mcc_docs()),
-        "fraud_labels": documents.fraud_labels(raw.label_docs()),
-        "users": raw.users(),
-        "cards": raw.cards(),
-        "transaction": raw.transactions(),
-    }
-
-
 def _counts(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def ingest_raw_sources(spark: SparkSession, raw_root: str, staging_root: str) -> DataFrame:
+def stage_tables(spark: SparkSession, frames: dict[str, DataFrame], staging_root: str) -> DataFrame:
     """Stage all five sources; (table_name, row_count) read back from staging."""
-    frames = staged_frames(spark, raw_root)
     for name in STAGED_NAMES:
         write_table(frames[name], f"{staging_root}/{name}")
     rows = [(name, spark.read.parquet(f"{staging_root}/{name}").count()) for name in STAGED_NAMES]
     return _counts(spark, rows, "table_name string, row_count bigint")
 
 
+def stage_label_file(spark: SparkSession, label_file: str, path: str) -> DataFrame:
+    """Stage the fraud labels of one JSON file of any size; an invalid file fails before the old table is replaced."""
+    write_table(label_files.fraud_labels(spark, label_file), path)
+    return spark.read.parquet(path)
+
+
 def read_staging(spark: SparkSession, staging_root: str) -> dict[str, DataFrame]:
     """All five staged tables; a missing one fails here, before any mart is written."""
     return {name: spark.read.parquet(f"{staging_root}/{name}") for name in STAGED_NAMES}
@@ -98,19 +91,33 @@ def build_marts(spark: SparkSession, staging_root: str, mart_root: str) -> tuple
     return _counts(spark, rows, "mart string, row_count bigint"), summary
 
 
-def daily_refresh(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
+def refresh(spark: SparkSession, frames: dict[str, DataFrame], out_root: str) -> DataFrame:
     """Stage everything, then build the marts only if staging succeeded.
 
     A failure in staging raises before any mart is written. Both steps
     overwrite, so rerunning from the start after a stop gives the same tables.
     """
-    staged = ingest_raw_sources(spark, raw_root, f"{out_root}/staging").collect()
+    staged = stage_tables(spark, frames, f"{out_root}/staging").collect()
     built, _ = build_marts(spark, f"{out_root}/staging", f"{out_root}/marts")
     rows = [("staging", r["table_name"], r["row_count"]) for r in staged]
     rows += [("mart", r["mart"], r["row_count"]) for r in built.collect() if r["mart"] != "risk_summary"]
     return _counts(spark, rows, "layer string, name string, row_count bigint")
 
 
+def refresh_from_files(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
+    """`refresh` over three CSV and two JSON files; the report also counts the NULLs of each table written.
+
+    A missing file fails before anything is written.
+    """
+    report = refresh(spark, source_file_frames(spark, folder), out_root)
+    nulls = []
+    for row in report.collect():
+        table = spark.read.parquet(f"{out_root}/{'marts' if row['layer'] == 'mart' else 'staging'}/{row['name']}")
+        missing = sum((F.count_if(F.col(c).isNull()) for c in table.columns), F.lit(0))
+        nulls.append((*row, table.agg(missing).first()[0]))
+    return _counts(spark, nulls, "layer string, name string, row_count bigint, null_values bigint")
+
+
 def publish_marts_to_warehouse(spark: SparkSession, frames: dict[str, DataFrame], database: str,
                                location: str) -> DataFrame:
     """Replace each mart's SQL table in `database` (stored at `location`); report

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.ml.functions import vector_to_array
 
 from paysift.functions import recode
-from paysift.functions.parsing import integer_text, money_exact, money_whole_dollars
+from paysift.functions.parsing import money_exact, money_whole_dollars, whole_number
 from paysift.operators import (cards as card_ops, cleaning, customers, dedupe, enrich, fraud, marts,
                                models, quality, sequences, sketches, spend)
 from paysift.plans import batch_jobs
@@ -520,25 +520,25 @@ def _staged(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFra
 
 def ingest_raw_sources(spark: SparkSession, root: str) -> DataFrame:
     """Stage all five sources; row count per staged table."""
-    return batch_jobs.ingest_raw_sources(spark, root, work_dir(spark, root, "staging"))
+    return batch_jobs.stage_tables(spark, RawTables(spark, root).frames(), work_dir(spark, root, "staging"))
 
 
 def build_marts(spark: SparkSession, root: str) -> DataFrame:
     """Stage, then publish the five marts; row count per mart and the summary."""
     staging = work_dir(spark, root, "staging")
-    batch_jobs.ingest_raw_sources(spark, root, staging)
+    batch_jobs.stage_tables(spark, RawTables(spark, root).frames(), staging)
     report, _ = batch_jobs.build_marts(spark, staging, work_dir(spark, root, "marts"))
     return report
 
 
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Whole daily run: staging, then marts; row count per table written."""
-    return batch_jobs.daily_refresh(spark, root, work_dir(spark, root, "refresh"))
+    return batch_jobs.refresh(spark, RawTables(spark, root).frames(), work_dir(spark, root, "refresh"))
 
 
 def publish_marts_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Publish the five marts as SQL tables; counts read back."""
-    frames = batch_jobs.mart_frames(batch_jobs.staged_frames(spark, root))
+    frames = batch_jobs.mart_frames(RawTables(spark, root).frames())
     return batch_jobs.publish_marts_to_warehouse(spark, frames, "paysift_marts",
                                                  work_dir(spark, root, "warehouse"))
 
@@ -653,7 +653,7 @@ def cast_mcc_key(spark: SparkSession, root: str) -> DataFrame:
 
 def cast_label_key(spark: SparkSession, root: str) -> DataFrame:
     """Label keys with their numeric payment id."""
-    return labels(spark, root).select("transaction_id", integer_text("transaction_id", "bigint").alias("payment_id"),
+    return labels(spark, root).select("transaction_id", whole_number("transaction_id", "bigint").alias("payment_id"),
                                       "label")
 
 
@@ -702,7 +702,7 @@ def sort_age_group(spark: SparkSession, root: str) -> DataFrame:
 def scan_staged_parquet(spark: SparkSession, root: str) -> DataFrame:
     """Stage all sources, then read the five staged tables back: (table_name, row_count)."""
     staging = work_dir(spark, root, "staging")
-    batch_jobs.ingest_raw_sources(spark, root, staging)
+    batch_jobs.stage_tables(spark, RawTables(spark, root).frames(), staging)
     tables = batch_jobs.read_staging(spark, staging)
     counted = [t.select(F.lit(name).alias("table_name")).groupBy("table_name").count()
                for name, t in tables.items()]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -27,3 +27,11 @@ def work_dir(spark: SparkSession, raw_root: str, *parts: str) -> str:
     """A stable folder for outputs derived from `raw_root`."""
     tag = hashlib.sha1(raw_root.rstrip("/").encode()).hexdigest()[:12]
     return "/".join([checkpoint_root(spark), "paysift", tag, *parts])
+
+
+def kept(df: DataFrame) -> DataFrame:
+    """`df` computed once and stored in the session's checkpoint directory, so that a lost executor costs no rerun."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint()

@@ -14,15 +14,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _fail_if_null(value: Column, message: str) -> Column:
-    return F.when(value.isNull(), F.raise_error(F.concat(F.lit(message), F.col("doc_name")))).otherwise(value)
+def fail_if_null(value: Column, message: str, name: str = "doc_name") -> Column:
+    return F.when(value.isNull(), F.raise_error(F.concat(F.lit(message), F.col(name)))).otherwise(value)
 
 
-def _whole_document(body: Column | str, kind: str) -> Column:
-    """A body's one JSON value as type `kind`; NULL if it isn't valid or text follows it."""
+def whole_document(body: Column | str, kind: str) -> Column:
+    """A body's one JSON value as type `kind`, a map or struct with text member 'end'; NULL unless it is valid as a whole.
+
+    The parser stops behind the first complete value, so the body is followed by
+    an element that holds the body's own hash: text that closes the array early,
+    or adds elements, can't bring that element forth.
+    """
     body = F.col(body) if isinstance(body, str) else body
-    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{kind}>")
-    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+    digest = F.sha2(body, 256)
+    closed = F.concat(F.lit("["), body, F.lit(', {"end": "'), digest, F.lit('"}]'))
+    values = F.from_json(closed, f"array<{kind}>", {"allowSingleQuotes": "false"})
+    return F.when((F.size(values) == 2) & (F.get(values, F.lit(1))["end"] == digest), F.get(values, F.lit(0)))
 
 
 def code_entries(docs: DataFrame) -> DataFrame:
@@ -31,8 +38,8 @@ def code_entries(docs: DataFrame) -> DataFrame:
     Columns: doc_name, pos, mcc_code, description. A body that is not a JSON
     object fails the job.
     """
-    members = _fail_if_null(_whole_document("body", "map<string,string>"),
-                            "category document is not a JSON object: ")
+    members = fail_if_null(whole_document("body", "map<string,string>"),
+                           "category document is not a JSON object: ")
     return docs.select("doc_name", F.posexplode(members).alias("pos", "mcc_code", "description"))
 
 
@@ -45,7 +52,7 @@ def mcc_codes(docs: DataFrame) -> DataFrame:
 
 def label_target(body: Column | str = "body") -> Column:
     """The 'target' member of a label document as map<string,string>, NULL if absent."""
-    return _whole_document(body, "struct<target: map<string,string>>").getField("target")
+    return whole_document(body, "struct<target: map<string,string>, end: string>").getField("target")
 
 
 def label_entries(docs: DataFrame) -> DataFrame:
@@ -54,7 +61,7 @@ def label_entries(docs: DataFrame) -> DataFrame:
     Columns: doc_name, pos, transaction_id, label. A document without a
     'target' object, or with invalid JSON, fails the job.
     """
-    target = _fail_if_null(label_target(), "fraud label document has no 'target' object: ")
+    target = fail_if_null(label_target(), "fraud label document has no 'target' object: ")
     return docs.select("doc_name", F.posexplode(target).alias("pos", "transaction_id", "label"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysift.functions.parsing import integer_text
-from paysift.sources import schemas
+from paysift.sources import documents, label_files, schemas
 
 # Hidden column that carries each row's position in the source:
 # (file path, block start, row position). Ordering by it gives source order.
@@ -65,14 +65,16 @@ def read_raw(spark: SparkSession, path: str, schema: str, fmt: str = "parquet",
     """Read one raw source and type it by the declared `schema`.
 
     `fmt` is 'parquet' for a landing table or 'csv' for a CSV file with a
-    header row. With `with_source_order` the result carries SOURCE_ORDER,
+    header row, quotes doubled inside quoted fields, and empty fields for NULL.
+    With `with_source_order` the result carries SOURCE_ORDER,
     a struct that sorts rows in file-path order, then file order.
     """
     if fmt == "csv":
         df = (spark.read.schema(_all_text_schema(schema))
               .option("header", True).option("mode", "PERMISSIVE")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .csv(path))
+              .option("escape", '"').csv(path))
+        df = df.select(*[F.nullif(c, F.lit("")).alias(c) for c in df.columns])  # a quoted empty field is empty, too
         position = F.monotonically_increasing_id()
     elif fmt == "parquet":
         df = spark.read.parquet(path)
@@ -137,3 +139,29 @@ class RawTables:
 
     def label_docs(self) -> DataFrame:
         return read_documents(self.spark, table_path(self.root, "fraud_label_docs"))
+
+    def frames(self) -> dict[str, DataFrame]:
+        """The five staged tables by name."""
+        return {
+            "mcc": documents.mcc_codes(self.mcc_docs()), "fraud_labels": documents.fraud_labels(self.label_docs()),
+            "users": self.users(), "cards": self.cards(), "transaction": self.transactions(),
+        }
+
+
+#: File of each staged table in a folder of source files.
+SOURCE_FILES = {
+    "mcc": "mcc_codes.json", "fraud_labels": "train_fraud_labels.json",
+    "users": "users_data.csv", "cards": "cards_data.csv", "transaction": "transactions_data.csv",
+}
+
+
+def source_file_frames(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The five staged tables from three CSV and two JSON files in `folder`, named as in SOURCE_FILES.
+
+    A missing file, an invalid label file or one without labels fails here, an
+    invalid category file once it is staged.
+    """
+    paths = {name: f"{folder.rstrip('/')}/{file}" for name, file in SOURCE_FILES.items()}
+    tables = {name: read_raw(spark, paths[name], schemas.SOURCES[name].schema, fmt="csv") for name in ("users", "cards", "transaction")}
+    codes = documents.mcc_codes(read_documents(spark, paths["mcc"], fmt="json"))
+    return {"mcc": codes, "fraud_labels": label_files.fraud_labels(spark, paths["fraud_labels"]), **tables}
