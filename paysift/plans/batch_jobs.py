@@ -15,7 +15,7 @@ from paysift.functions.timeparts import utc_month_number, utc_year
 from paysift.operators import cleaning, marts
 from paysift.operators.quality import mask_cards
 from paysift.sources import label_files, schemas
-from paysift.sources.raw import SOURCE_ORDER, bind_declared, source_file_frames, table_path
+from paysift.sources.raw import bind_declared, source_file_frames, table_path
 
 # Mart names as published, in publishing order.
 MART_NAMES = ("retire_insights", "low_credit_score_x_high_income", "total_spent_sex_mcc",
@@ -137,10 +137,13 @@ def route_validated(spark: SparkSession, flagged: DataFrame, path: str) -> DataF
 
     `<path>/is_valid=true` is the clean payment table and `<path>/is_valid=false`
     the quarantine, whose rows keep their reasons (clean rows store none).
-    One pass over the input writes both, with no intermediate copy.
+    One pass over the input writes both, and both exist even if one has no rows.
     """
     stored = flagged.withColumn("reasons", F.when(~F.col("is_valid"), F.col("reasons")))
     write_table(stored, path, partition_by=["is_valid"])
+    nothing = spark.createDataFrame([], stored.drop("is_valid").schema)
+    for side in ("true", "false"):
+        nothing.write.mode("append").parquet(f"{path}/is_valid={side}")
     return spark.read.parquet(path)
 
 
@@ -163,30 +166,3 @@ def export_partitioned_payments(spark: SparkSession, txns: DataFrame, path: str)
               .select(F.col("year").cast("int"), F.col("month").cast("int"), "rows"))
     # One row per month of the time span; kept so a later rewrite cannot change it.
     return report.checkpoint()
-
-
-def upsert_batches(spark: SparkSession, batches: list[DataFrame], target: str, buckets: int = 16) -> DataFrame:
-    """Merge payment batches into a target keyed by id, bucketed by id hash.
-
-    Each batch rewrites only the id buckets it touches: target rows of those
-    buckets and the batch rows are reduced per id to the row latest in
-    source order, so applying a batch again, or replaying after a stop,
-    changes nothing. The target keeps SOURCE_ORDER for that comparison.
-    """
-    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
-    for i, batch in enumerate(batches):
-        incoming = batch.withColumn("id_bucket", bucket)
-        try:
-            current = spark.read.parquet(target)
-            touched = incoming.select("id_bucket").distinct()
-            current = current.join(touched, "id_bucket", "left_semi")
-            pool = current.unionByName(incoming)
-        except Exception as exc:
-            if not any(m in str(exc) for m in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")):
-                raise
-            pool = incoming
-        cols = [c for c in pool.columns if c not in (SOURCE_ORDER,)]
-        merged = (pool.groupBy("id").agg(F.max_by(F.struct(*cols, SOURCE_ORDER), F.col(SOURCE_ORDER)).alias("r"))
-                  .select("r.*")).checkpoint()
-        write_table(merged, target, partition_by=["id_bucket"], dynamic=True)
-    return spark.read.parquet(target)

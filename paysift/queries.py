@@ -8,8 +8,6 @@ exports, streams) write below the session's `spark.checkpoint.dir`.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -549,29 +547,9 @@ def partitioned_payment_export(spark: SparkSession, root: str) -> DataFrame:
                                                   work_dir(spark, root, "exports", "payments_by_month"))
 
 
-def payment_batches(spark: SparkSession, root: str, count: int = 4) -> list[DataFrame]:
-    """The cleaned payment feed cut into `count` batches in source order (by file, then row)."""
-    txns = txns_clean(spark, root, with_source_order=True)
-    # One row per input file: the file list and each file's last row position.
-    per_file_rows = (txns.groupBy(F.col(f"{SOURCE_ORDER}.file").alias("f"))
-                     .agg(F.max(f"{SOURCE_ORDER}.row").alias("m")).collect())
-    files = sorted(r["f"] for r in per_file_rows)
-    per_file = max(1, math.ceil(count / max(1, len(files))))
-    longest = max((r["m"] for r in per_file_rows), default=0) + 1
-    step = max(1, math.ceil(longest / per_file))
-    batches = []
-    for f in files:
-        for start in range(0, longest, step):
-            batches.append(txns.where((F.col(f"{SOURCE_ORDER}.file") == f)
-                                      & F.col(f"{SOURCE_ORDER}.row").between(start, start + step - 1)))
-    return batches
-
-
 def upsert_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the payment feed batch by batch into a table keyed by id."""
-    target = work_dir(spark, root, "upsert", "payments")
-    merged = batch_jobs.upsert_batches(spark, payment_batches(spark, root), target)
-    return merged.drop("id_bucket", SOURCE_ORDER)
+    """Merge arriving payment files into a table keyed by id, where later versions replace earlier ones."""
+    return feeds.merged_payments(spark, table_path(root, "card_txns"), work_dir(spark, root, "upsert"))
 
 
 # ---------------------------------------------------------------- streams
@@ -591,8 +569,7 @@ def stream_daily_spend_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_drop_resent_payments(spark: SparkSession, root: str) -> DataFrame:
     """Pass each payment id once, in source order, from the payment stream."""
-    out = work_dir(spark, root, "streams", "first_seen")
-    return feeds.drop_resent_payments(spark, table_path(root, "card_txns"), f"{out}/table", f"{out}/checkpoint")
+    return feeds.merged_payments(spark, table_path(root, "card_txns"), work_dir(spark, root, "streams", "first_seen"), first=True)
 
 
 # ---------------------------------------------------------------- single rules as reports
