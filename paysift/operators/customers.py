@@ -101,6 +101,8 @@ def customer_segments(users: DataFrame, k: int = 5, seed: int = 11) -> DataFrame
 
     dims = len(SEGMENT_FEATURES)
     points = standardized_features(users).checkpoint()
+    if points.isEmpty():
+        return points.select("id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
     vec = VectorAssembler(inputCols=[f"z{i}" for i in range(dims)], outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0).fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]

@@ -11,13 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pyspark.ml.functions import vector_to_array
-
 from paysift.functions import recode
 from paysift.functions.parsing import money_exact, money_whole_dollars, whole_number
 from paysift.operators import (cards as card_ops, cleaning, customers, dedupe, enrich, fraud, marts,
                                models, quality, sequences, sketches, spend)
-from paysift.plans import batch_jobs
+from paysift.plans import batch_jobs, fraud_scoring
 from paysift.session import work_dir
 from paysift.sources import documents
 from paysift.sources.raw import SOURCE_ORDER, RawTables, table_path
@@ -413,21 +411,18 @@ def fraud_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_fraud_alerts(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
-    """Stream arriving payments through the fraud model and keep high-score alerts."""
-    (assembler, model), _ = _fraud_model(spark, root)
-    history = payments_deduped(spark, root)
-    cards, users = cards_clean(spark, root), users_clean(spark, root)
-
-    def score(stream: DataFrame) -> DataFrame:
-        passed = ("card_id", "client_id", "date", "amount")
-        feats = models.payment_features(stream, cards, users, history=history, keep=passed)
-        scored = model.transform(assembler.transform(feats))
-        return scored.select("id", *[F.col(f"_keep_{c}").alias(c) for c in passed],
-                             vector_to_array("probability")[1].alias("fraud_score"))
+    """Stream arriving payments through the stored fraud model and keep high-score alerts.
 
+    The first run trains the model on the labelled payments; later ones use what it stored.
+    """
     out = work_dir(spark, root, "streams", "fraud_alerts")
-    return feeds.fraud_alerts(spark, table_path(root, "card_txns"), score, threshold,
-                              f"{out}/table", f"{out}/checkpoint")
+    cards, users = cards_clean(spark, root), users_clean(spark, root)
+    if not fraud_scoring.is_trained(spark, f"{out}/scoring"):
+        payments = payments_deduped(spark, root)
+        flags = fraud.attach_labels(payments.select("id"), labels(spark, root))
+        fraud_scoring.train(spark, payments, flags, cards, users, f"{out}/scoring")
+    score = fraud_scoring.scorer(spark, cards, users, f"{out}/scoring")
+    return feeds.fraud_alerts(spark, table_path(root, "card_txns"), score, threshold, f"{out}/table", f"{out}/checkpoint")
 
 
 # ---------------------------------------------------------------- quality and audits

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from conftest import data_dir
 from paysift import queries
 from paysift.functions.recode import label_is_fraud
+from paysift.operators import customers, fraud
+from paysift.plans import fraud_scoring
+from paysift.session import work_dir
+from paysift.streaming import feeds
 
 
 def _auc(scores, labels):
@@ -54,14 +59,51 @@ def test_kmeans_fixed_point(spark):
     assert np.allclose(np.sqrt(d[np.arange(len(d)), seg["segment"].values]), seg["distance"].values, atol=1e-6)
 
 
-def test_stream_fraud_alerts_are_high_scores_of_real_payments(spark):
+@pytest.fixture(scope="module")
+def scoring(spark, tmp_path_factory):
+    """The model and tables stored from the labelled payments of a sample."""
+    root, path = data_dir("sf0.01"), str(tmp_path_factory.mktemp("scoring"))
+    cards, users = queries.cards_clean(spark, root), queries.users_clean(spark, root)
+    assert not fraud_scoring.is_trained(spark, path)
+    payments = queries.payments_deduped(spark, root)
+    flags = fraud.attach_labels(payments.select("id"), queries.labels(spark, root))
+    fraud_scoring.train(spark, payments, flags, cards, users, path)
+    assert fraud_scoring.is_trained(spark, path)
+    return root, fraud_scoring.scorer(spark, cards, users, path)
+
+
+def test_stored_model_scores_like_the_classifier(spark, scoring):
+    root, score = scoring
+    stored = score(queries.payments_deduped(spark, root)).select("id", "fraud_score").toPandas().set_index("id")["fraud_score"]
+    direct = queries.fraud_classifier(spark, root).toPandas().set_index("id")["fraud_score"]
+    assert np.allclose(stored.sort_index(), direct.sort_index())
+
+
+def test_no_customers_have_no_segments(spark):
+    nobody = queries.users_clean(spark, data_dir("sf0.001")).where("false")
+    assert customers.customer_segments(nobody).collect() == []
+
+
+def test_scoring_new_payments_reads_no_history(spark, scoring):
+    root, score = scoring
+    arriving = queries.payments_deduped(spark, root).limit(5).collect()
+    scored = score(spark.createDataFrame(arriving, feeds.CLEAN_PAYMENTS))
+    assert not [f for f in scored.inputFiles() if "card_txns" in f]
+    assert scored.count() == 5
+
+
+def test_streamed_alerts_equal_batch_scores(spark, scoring, tmp_path):
+    root, score = scoring
+    for _ in range(2):  # the second run finds no new files
+        alerts = feeds.fraud_alerts(spark, f"{root}/card_txns.parquet", score, 0.05, str(tmp_path / "t"), str(tmp_path / "c"))
+        want = score(queries.txns_clean(spark, root)).where("fraud_score >= 0.05")
+        got, want = (sorted(map(tuple, df.select("id", "card_id", "fraud_score").collect())) for df in (alerts, want))
+        assert got == want and len(got) > 20
+
+
+def test_alert_job_trains_once(spark):
     root = data_dir("sf0.001")
-    alerts = queries.stream_fraud_alerts(spark, root).toPandas()
-    assert (alerts["fraud_score"] >= 0.5).all() and (alerts["fraud_score"] <= 1).all()
-    # One alert per arriving row at most: re-sent copies may alert again, nothing multiplies.
-    arrivals = spark.read.parquet(f"{root}/card_txns.parquet").select("id").toPandas()["id"].value_counts()
-    per_id = alerts["id"].value_counts()
-    assert set(per_id.index) <= set(arrivals.index)
-    assert (per_id <= arrivals.loc[per_id.index]).all()
-    again = queries.stream_fraud_alerts(spark, root).toPandas()
-    assert sorted(again["id"]) == sorted(alerts["id"])
+    first = queries.stream_fraud_alerts(spark, root).collect()
+    note = spark.read.parquet(f"{work_dir(spark, root, 'streams', 'fraud_alerts')}/scoring/trained").first()
+    assert sorted(queries.stream_fraud_alerts(spark, root).collect()) == sorted(first)
+    assert spark.read.parquet(f"{work_dir(spark, root, 'streams', 'fraud_alerts')}/scoring/trained").first() == note
