@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from paysift.functions import recode
 from paysift.functions.parsing import money_exact, money_whole_dollars, whole_number
-from paysift.operators import (cards as card_ops, cleaning, customers, dedupe, enrich, fraud, marts,
-                               models, quality, sequences, sketches, spend)
+from paysift.operators import (arrivals, cards as card_ops, cleaning, customers, dedupe, enrich, fraud, loyalty,
+                               marts, models, quality, risk, sequences, sketches, spend)
 from paysift.plans import batch_jobs, fraud_scoring
 from paysift.session import work_dir
 from paysift.sources import documents
@@ -369,6 +369,28 @@ def amount_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     return sequences.amount_anomaly_scores(payments_deduped(spark, root, "client_id", "amount"))
 
 
+def payment_risk_features(spark: SparkSession, root: str) -> DataFrame:
+    """Recent activity of every payment's card and merchant, known just before it."""
+    return risk.payment_risk_features(payments_deduped(spark, root, "card_id", "merchant_id", "date", "amount"))
+
+
+def customer_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Share of customers still paying in each month after their first, per starting month."""
+    return loyalty.customer_retention_cohorts(payments_deduped(spark, root, "client_id", "date"), RawTables(spark, root).users())
+
+
+def categories_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Merchant categories that the same customer uses on the same day, with their lift."""
+    raw = RawTables(spark, root)
+    return loyalty.categories_bought_together(raw.transactions(), codes(spark, root), raw.users())
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Delays and repeats of payment records per day of arrival."""
+    receipts = spark.read.parquet(table_path(root, "txn_receipts"))
+    return arrivals.late_arrival_report(receipts, payments_deduped(spark, root, "date"))
+
+
 # ---------------------------------------------------------------- fraud
 
 def labelled_payments(spark: SparkSession, root: str, *columns: str) -> DataFrame:
@@ -404,6 +426,12 @@ def _fraud_model(spark: SparkSession, root: str):
     return models.train_and_score(feats, flags)
 
 
+def compromised_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants whose cards often had fraud elsewhere soon after a visit."""
+    payments = payments_deduped(spark, root, "card_id", "merchant_id", "date")
+    return risk.compromised_merchants(fraud.attach_labels(payments, labels(spark, root), "left"))
+
+
 def fraud_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Fraud score for every payment from a model trained outside the held-out ids."""
     _, scores = _fraud_model(spark, root)
