@@ -50,3 +50,31 @@ def customer_retention_cohorts(payments: DataFrame, users: DataFrame) -> DataFra
     size = F.max(F.when(F.col("months_after") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort"))
     return active.select("cohort", "months_after", size.alias("cohort_customers"), "active_customers",
                          (F.col("active_customers") / size).alias("retention"))
+
+
+def recurring_payments(payments: DataFrame, users: DataFrame, least_months: int = 6) -> DataFrame:
+    """Runs of at least `least_months` consecutive months in each of which a customer paid the same merchant."""
+    paid = payments.where("date IS NOT NULL").groupBy("client_id", "merchant_id", utc_month(F.col("date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("total_spent"))
+    number = 12 * F.year("month") + F.month("month")
+    # Within a run the month's number and its place in order rise together.
+    place = F.row_number().over(Window.partitionBy("client_id", "merchant_id").orderBy("month"))
+    runs = _of_known_customers(paid, users).withColumn("run", number - place).groupBy("client_id", "merchant_id", "run").agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.count(F.lit(1)).cast("int").alias("months"),
+        F.sum("payments").alias("payments"), F.sum("total_spent").alias("total_spent"))
+    return runs.where(F.col("months") >= least_months).drop("run")
+
+
+def customer_lifetime_summary(payments: DataFrame, users: DataFrame, cards: DataFrame) -> DataFrame:
+    """Every cleaned customer with the cards they hold and what they have paid so far."""
+    refund = F.col("amount") < 0
+    monthly = payments.where("client_id IS NOT NULL").groupBy("client_id", utc_month(F.col("date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("payments"), F.min("date").alias("first_payment"), F.max("date").alias("last_payment"),
+        F.sum("amount").alias("total_spent"), F.count_if(refund).alias("refunds"), F.sum(F.when(refund, -F.col("amount"))).alias("refunded"))
+    paid = monthly.groupBy(F.col("client_id").alias("id")).agg(
+        F.sum("payments").alias("payments"), F.min("first_payment").alias("first_payment"), F.max("last_payment").alias("last_payment"),
+        F.count("month").alias("active_months"), F.sum("total_spent").alias("total_spent"),
+        F.sum("refunds").alias("refunds"), F.sum("refunded").alias("refunded"))
+    held = cards.groupBy(F.col("client_id").alias("id")).agg(F.count(F.lit(1)).alias("cards"))
+    counts = ["cards", "payments", "active_months", "refunds", "refunded"]
+    return users.join(held, "id", "left").join(paid, "id", "left").fillna(0, counts)

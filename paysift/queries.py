@@ -374,6 +374,23 @@ def payment_risk_features(spark: SparkSession, root: str) -> DataFrame:
     return risk.payment_risk_features(payments_deduped(spark, root, "card_id", "merchant_id", "date", "amount"))
 
 
+def card_location_jumps(spark: SparkSession, root: str) -> DataFrame:
+    """In-person payments within an hour of the same card's use in another state or country."""
+    return risk.card_location_jumps(payments_deduped(spark, root, "card_id", "date", "use_chip", "merchant_state"))
+
+
+def recurring_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants that a customer paid in at least six consecutive months."""
+    return loyalty.recurring_payments(payments_deduped(spark, root, "client_id", "merchant_id", "date", "amount"),
+                                      RawTables(spark, root).users())
+
+
+def customer_lifetime_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer with their cards and lifetime payment history."""
+    return loyalty.customer_lifetime_summary(payments_deduped(spark, root, "client_id", "date", "amount"),
+                                             users_clean(spark, root), RawTables(spark, root).cards())
+
+
 def customer_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Share of customers still paying in each month after their first, per starting month."""
     return loyalty.customer_retention_cohorts(payments_deduped(spark, root, "client_id", "date"), RawTables(spark, root).users())
@@ -404,6 +421,11 @@ def fraud_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
     return fraud.fraud_rate_by_category(with_cat)
 
 
+def fraud_rate_by_merchant_state(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud rate of labelled payments per merchant state or country."""
+    return fraud.fraud_rate_by_merchant_state(labelled_payments(spark, root, "merchant_state"))
+
+
 def fraud_rate_by_entry_mode(spark: SparkSession, root: str) -> DataFrame:
     """Fraud rate of labelled payments per entry mode and hour."""
     return fraud.fraud_rate_by_entry_mode(labelled_payments(spark, root, "use_chip", "date"))

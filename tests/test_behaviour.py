@@ -136,3 +136,66 @@ def test_late_arrivals_by_hand(spark):
     table = arrivals.late_arrival_report(
         spark.createDataFrame(receipts, "txn_id long, received_at timestamp"), spark.createDataFrame(list(dates.items()), "id long, date timestamp"))
     assert normalized(table.collect()) == normalized(_late(receipts, dates))
+
+
+def _month(when):
+    day = when.astimezone(dt.timezone.utc)
+    return day.year * 12 + day.month - 1
+
+
+def test_card_location_jumps(spark, root, payments):
+    want = []
+    for rows in _by(payments, "card_id").values():
+        here = [(p, p["merchant_state"].strip().upper()) for p in sorted(rows, key=lambda p: (p["date"], p["id"]))
+                if (p["merchant_state"] or "").strip() and (p["use_chip"] or "").strip().lower() != "online transaction"]
+        for (a, from_state), (b, state) in zip(here, here[1:]):
+            if state != from_state and b["date"] - a["date"] <= HOUR:
+                want.append((b["id"], b["card_id"], b["date"], b["merchant_state"], a["id"], a["merchant_state"], (b["date"] - a["date"]) // (HOUR / 60)))
+    assert normalized(queries.card_location_jumps(spark, root).collect()) == normalized(want)
+
+
+def test_location_jumps_at_one_moment(spark):
+    # Made-up payments of one card: three at noon, then one exactly an hour later and one a little over an hour after that.
+    noon = dt.datetime(2019, 1, 1, 12, tzinfo=dt.timezone.utc)
+    rows = [(3, noon, "TX"), (1, noon, "NY"), (2, noon, " ny "), (4, noon + HOUR, "CA"), (5, noon + 2.01 * HOUR, "NY"), (6, noon, None), (7, noon, " ")]
+    table = spark.createDataFrame([(i, 1, at, None, s) for i, at, s in rows], "id long, card_id long, date timestamp, use_chip string, merchant_state string")
+    found = {(r["id"], r["previous_id"], r["minutes_apart"]) for r in risk.card_location_jumps(table).collect()}
+    assert found == {(3, 2, 0), (4, 3, 60)}
+
+
+def test_recurring_payments(spark, root, payments):
+    users = {r["id"] for r in queries.users_clean(spark, root).collect()}
+    pairs = defaultdict(lambda: defaultdict(list))
+    for p in payments:
+        if p["client_id"] in users:
+            pairs[p["client_id"], p["merchant_id"]][_month(p["date"])].append(p["amount"])
+    want = []
+    for pair, months in pairs.items():
+        for first in (m for m in months if m - 1 not in months):
+            last = first
+            while last + 1 in months:
+                last += 1
+            amounts = [a for m in range(first, last + 1) for a in months[m]]
+            if last - first >= 5:
+                known = [a for a in amounts if a is not None]
+                want.append((*pair, *(dt.date(m // 12, m % 12 + 1, 1) for m in (first, last)), last - first + 1, len(amounts), sum(known) if known else None))
+    assert normalized(queries.recurring_payments(spark, root).collect()) == normalized(want)
+
+
+def test_customer_lifetime_summary(spark, root):
+    cards = Counter(r["client_id"] for r in queries.cards_clean(spark, root).collect())
+    paid = _by(queries.payments_deduped(spark, root).collect(), "client_id")
+    want = []
+    for user in queries.users_clean(spark, root).collect():
+        rows = paid.get(user["id"], [])
+        dates, amounts = ([r[c] for r in rows if r[c] is not None] for c in ("date", "amount"))
+        refunds = [a for a in amounts if a < 0]
+        want.append((*user, cards[user["id"]], len(rows), min(dates, default=None), max(dates, default=None), len(set(map(_month, dates))),
+                     sum(amounts) if amounts else None, len(refunds), -sum(refunds)))
+    assert normalized(queries.customer_lifetime_summary(spark, root).collect()) == normalized(want)
+
+
+def test_fraud_rate_by_merchant_state(spark, root):
+    labelled = queries.labelled_payments(spark, root).collect()
+    want = [(state, len(rows), sum(r["is_fraud"] for r in rows), sum(r["is_fraud"] for r in rows) / len(rows)) for state, rows in _by(labelled, "merchant_state").items()]
+    assert normalized(queries.fraud_rate_by_merchant_state(spark, root).collect()) == normalized(want)
