@@ -19,7 +19,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -71,6 +71,12 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("text", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
 
+def encode(ranks: bytes, text: str, most: int = 1 << 16) -> list[int]:
+    """Tokens of a text, which is split every `most` characters: the tokenizer fails on very long runs of white space."""
+    of_part = _encoding(ranks).encode_ordinary
+    return [token for at in range(0, len(text), most) for token in of_part(text[at : at + most])]
+
+
 def vocabulary(path: str | None = None) -> bytes:
     """A rank file's contents; by default byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
@@ -147,7 +153,7 @@ def pack(turns: DataFrame, ranks: bytes, limit: int = 8192) -> DataFrame:
     keyed = whole.select("conv_id", F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts"), F.array_join(marks, "").alias("path"))
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        packer = TreePacker(_encoding(ranks).encode_ordinary, limit)
+        packer = TreePacker(partial(encode, ranks), limit)
         for batch in batches:
             for conv_id, roles, texts in zip(batch["conv_id"], batch["roles"], batch["texts"]):
                 yield from map(_frame, packer.add(None if pd.isna(conv_id) else int(conv_id), list(zip(roles, texts))))

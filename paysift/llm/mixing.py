@@ -1,10 +1,12 @@
 """Mixes sources to target weights with Pareto order sampling.
 
 Each source has a number of words to give. Whole copies of the source come
-first; the words still missing come from a sample of its documents. Every
-document gets a random number whose odds are divided by the document's
-inclusion odds, which rise with its length, and the documents with the smallest
-quotients are taken until the words are reached.
+first; the words still missing come from a sample of its documents. A document's
+chance to be in the sample is in proportion to its length, such that the sample
+has the missing words on average; where that gives 1 or more, the document is
+taken for certain. Every document gets a random number whose odds are divided by
+the odds of its chance, and the documents with the smallest quotients are taken
+until the words are reached.
 
 A source may hold most documents, so nothing sorts a whole source: quotients
 are summed in narrow ranges, and only the range in which the target is reached
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 from paysift.llm.lineage import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: Sources whose numbers, a few hundred bytes each, are sent to every task; more are joined by source.
+SMALL_TABLE = 50_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], most: float) -> DataFrame:
@@ -43,12 +47,33 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most: float) ->
     return levels.select("source", "source_size", target.alias("target"))
 
 
-def _quotient(seed: int, size: Column, mean_size: Column) -> Column:
-    """Random odds over inclusion odds, mapped to (0, 1) in the same order."""
+def _quotient(seed: int, chance: Column) -> Column:
+    """Random odds over the odds of `chance`, mapped to [0, 1] in the same order; 0 for what is certain."""
     steps = 1 << 52
     uniform = (F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(steps)) + 0.5) / F.lit(float(steps))
-    odds = uniform / (1 - uniform) / (size / mean_size)
-    return odds / (1 + odds)
+    return uniform * (1 - chance) / (uniform * (1 - chance) + (1 - uniform) * chance)
+
+
+def _chance(size: Column, rate: Column) -> Column:
+    return F.least(size * rate, F.lit(1.0))
+
+
+def sampling_rates(sizes: DataFrame) -> DataFrame:
+    """(source, rate) from (source, size, missing): a document's chance is its size times `rate`, but at most 1.
+
+    The rate makes chances times sizes add up to `missing`, which is less than
+    all sizes. It is found among the sizes that occur: those larger than one of
+    them are certain, and the rest share what these leave.
+    """
+    counted = sizes.where("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("n"), F.first("missing").alias("missing"))
+    falling = Window.partitionBy("source").orderBy(F.desc("size"))
+    words = F.col("n") * F.col("size")
+    certain = F.coalesce(F.sum(words).over(falling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    squares = words.cast("decimal(38,0)") * F.col("size")
+    of_larger = F.coalesce(F.sum(squares).over(falling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    squares_left = F.sum(squares).over(Window.partitionBy("source")) - of_larger
+    rates = counted.select("source", "size", ((F.col("missing") - certain) / squares_left.cast("double")).alias("rate"))
+    return rates.where("rate * size < 1").groupBy("source").agg(F.max_by("rate", "size").alias("rate"))
 
 
 def _with_source(rows: DataFrame, of: DataFrame) -> DataFrame:
@@ -63,15 +88,15 @@ def _cuts(sized: DataFrame, weights: tuple[float, ...], most: int, seed: int, ra
     is below `last`, its place (quotient, doc_id, size) is up to `cut`, or its
     place is `fitting`.
     """
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg(F.when(F.col("size") > 0, F.col("size"))).alias("mean_size"))
-    means = totals.select("source", "mean_size")
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
-    plan = source_targets(totals.select("source", "source_size"), weights, most).withColumn("whole", whole)
+    plan = source_targets(totals, weights, most).withColumn("whole", whole)
     plan = plan.withColumn("missing", F.col("target") - F.col("whole") * F.col("source_size"))
-    plan = saved(_with_source(plan, means))
+    rates = sampling_rates(_with_source(sized, plan.select("source", "missing")))
+    plan = saved(_with_source(plan, rates))
 
-    quotient = _quotient(seed, F.col("size"), F.col("mean_size"))
-    drawn = _with_source(sized.where("size > 0"), plan.select("source", "missing", "mean_size")).withColumn("quotient", quotient)
+    quotient = _quotient(seed, _chance(F.col("size"), F.col("rate")))
+    drawn = _with_source(sized.where("size > 0"), plan.select("source", "missing", "rate")).withColumn("quotient", quotient)
     drawn = drawn.withColumn("range", F.floor(F.col("quotient") * ranges).cast("int"))
     drawn = saved(drawn.select("source", "missing", "range", F.struct("quotient", "doc_id", "size").alias("place")))
 
@@ -98,14 +123,17 @@ def _decided(rows: DataFrame, size: Column, cuts: DataFrame, seed: int, ranges:
     cut = F.col("mix")
 
     def decide(size: Column) -> Column:
-        quotient = _quotient(seed, size, cut["mean_size"])
+        quotient = _quotient(seed, _chance(size, cut["rate"]))
         place = F.struct(quotient.alias("quotient"), F.col("doc_id"), size.alias("size"))
         in_order = cut["last"].isNull() | (F.floor(quotient * ranges) < cut["last"]) | F.coalesce(place <= cut["cut"], F.lit(False))
         extra = (in_order | F.coalesce(place == cut["fitting"], F.lit(False))).cast("int")
         copies = F.when(size > 0, cut["whole"] + extra).otherwise(0)
         return F.struct(size.alias("size"), cut["source_size"], cut["target"], copies.alias("copies"))
 
-    joined = rows.join(cuts.select(F.struct("*").alias("mix")), F.col("source").eqNullSafe(F.col("mix.source")), "left")
+    table = cuts.select(F.struct("*").alias("mix"))
+    if cuts.count() <= SMALL_TABLE:  # whole texts then stay where they are
+        table = F.broadcast(table)
+    joined = rows.join(table, F.col("source").eqNullSafe(F.col("mix.source")), "left")
     return joined.withColumn("mix", F.transform(F.array(size), decide)[0])  # words are counted once
 
 

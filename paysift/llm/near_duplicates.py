@@ -151,7 +151,7 @@ def links_in_order(keys: np.ndarray, prints: np.ndarray, max_bits: int, small: i
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, simhash) of every document; the 64 bits are held in a signed long.
+    """(doc_id, simhash, text_hash) of every document; the 64 bits are held in a signed long.
 
     Only texts go through pandas, which would round large ids next to a null.
     """
@@ -160,7 +160,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     def sign(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(text, shingle_words) for text in texts], dtype=np.uint64).view(np.int64))
 
-    return docs.select(F.col("doc_id").cast("long"), sign("text").alias("simhash"))
+    return docs.select(F.col("doc_id").cast("long"), sign("text").alias("simhash"), F.xxhash64("text").alias("text_hash"))
 
 
 def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
@@ -196,20 +196,18 @@ def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
-    """(doc_id, simhash, component_id) for every row of `docs(doc_id, text)`.
+    """(doc_id, simhash, component_id, text_hash) for every row of `docs(doc_id, text)`.
 
-    component_id is the smallest doc_id that links reach. Null texts are empty,
+    component_id is the smallest doc_id that links reach; text_hash, the XXH64
+    of the text in Spark, tells rows apart whose doc_id repeats. Null texts are empty,
     and all texts without words link with each other. Repeated rows come back
     as often as they occur; other columns are ignored.
     """
     signed = saved(fingerprints(docs, shingle_words))
     distinct = saved(signed.groupBy("simhash").agg(F.min("doc_id").alias("first_id")))
-    links = near_links(distinct, max_bits).distinct()
-    for end in ("a", "b"):  # from fingerprints to their first documents
-        first = distinct.select(F.col("simhash").alias(end), F.col("first_id").alias(f"{end}_id"))
-        links = links.join(first, end)
-    groups = connected_components(links.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
-    named = distinct.join(groups, distinct["first_id"] == groups["id"], "left").select(
-        "simhash", F.coalesce("component", "first_id").alias("component_id")
+    groups = connected_components(near_links(distinct, max_bits).distinct()).withColumnRenamed("id", "simhash")
+    least = distinct.join(groups, "simhash").groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = distinct.join(groups.join(least, "component"), "simhash", "left").select(
+        "simhash", F.coalesce("component_id", "first_id").alias("component_id")
     )
-    return signed.join(named, "simhash").select("doc_id", "simhash", "component_id")
+    return signed.join(named, "simhash").select("doc_id", "simhash", "component_id", "text_hash")

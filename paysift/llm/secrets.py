@@ -100,15 +100,18 @@ def matches(text: Column, pattern: str, kind: str, group: int = 0) -> Column:
     return F.when(text.rlike(pattern), _let(found, spans)).otherwise(F.array()).cast(_SPAN)
 
 
-def highest_entropy(run: Column, alphabet: str, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits, of any `window` neighbouring characters of a string; 0 if it is shorter."""
+def highest_entropy(run: Column, alphabet: str, window: int = WINDOW, enough: float = float("inf")) -> Column:
+    """The highest Shannon entropy, in bits, of any `window` neighbouring characters of a string; 0 if it is shorter.
+
+    The search ends at a window that has `enough`. Characters are looked up in an
+    array, so the time grows with the length of the string.
+    """
 
     def weight(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
 
-    def slide(state: Column, i: Column) -> Column:
-        enters = F.instr(F.lit(alphabet), F.substring(run, i, F.lit(1)))
-        leaves = F.when(i > window, F.instr(F.lit(alphabet), F.substring(run, i - window, F.lit(1)))).otherwise(0)
+    def slide(codes: Column, state: Column, i: Column) -> Column:
+        enters, leaves = F.get(codes, i - 1), F.when(i > window, F.get(codes, i - 1 - window)).otherwise(0)
 
         def step(moved: Column) -> Column:
             fewer = F.transform(state["counts"], lambda n, at: n - F.when(at + 1 == moved["leaves"], 1).otherwise(0))
@@ -124,16 +127,20 @@ def highest_entropy(run: Column, alphabet: str, window: int = WINDOW) -> Column:
                 ),
             ))
 
-        return _let(F.struct(enters.alias("enters"), leaves.alias("leaves")), step)
+        moved = _let(F.struct(enters.alias("enters"), leaves.alias("leaves")), step)
+        return F.when(state["best"] >= enough, state).otherwise(moved)
 
     start = F.struct(
         F.array_repeat(F.lit(0), len(alphabet)).alias("counts"), F.lit(0.0).alias("weights"), F.lit(0.0).alias("best")
     )
-    return F.aggregate(F.sequence(F.lit(1), F.length(run)), start, slide, lambda state: state["best"])
+    places = F.transform(F.split(run, ""), lambda character: F.instr(F.lit(alphabet), character))
+    return _let(places, lambda codes: F.aggregate(
+        F.sequence(F.lit(1), F.length(run)), start, lambda state, i: slide(codes, state, i), lambda state: state["best"]
+    ))
 
 
 def _looks_random(alphabet: str, bits: float) -> Callable[[Column], Column]:
-    return lambda span: ~span["hit"].rlike(ALLOWED) & (highest_entropy(span["hit"], alphabet) >= bits)
+    return lambda span: ~span["hit"].rlike(ALLOWED) & (highest_entropy(span["hit"], alphabet, enough=bits) >= bits)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

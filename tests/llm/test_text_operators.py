@@ -123,6 +123,44 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mixing.mix(docs.where("false")).count() == 0
 
 
+def test_chances_add_up_to_the_missing_words(spark):
+    rng = random.Random(4)
+    sizes = {source: [int(rng.paretovariate(0.7)) for _ in range(200)] for source in ("a", "b", None)}
+    missing = {"a": 0.1 * sum(sizes["a"]), "b": 0.97 * sum(sizes["b"]), None: 0.0}
+    rows = [(source, size, float(missing[source])) for source, all_sizes in sizes.items() for size in [0, *all_sizes]]
+    rates = {r["source"]: r["rate"] for r in mixing.sampling_rates(spark.createDataFrame(rows, "source string, size long, missing double")).collect()}
+    for source, all_sizes in sizes.items():
+        assert sum(size * min(1, size * rates[source]) for size in all_sizes) == pytest.approx(missing[source])
+    assert any(size * rates["b"] >= 1 for size in sizes["b"])
+
+
+def test_samples_follow_the_chances(spark):
+    """Over many seeds, documents are taken about as often as their chance says, and certain ones always."""
+    sizes = [400, 60, 50, 40, 30, 20, 10, 10, 5, 5] * 3
+    docs = spark.createDataFrame([(i, "a" if i < 30 else "b", "w " * n) for i, n in enumerate([*sizes, 2000])], "doc_id long, source string, text string").cache()
+    taken, rounds = Counter(), 12
+    for seed in range(rounds):
+        mixed = mixing.mix(docs, weights=(1, 1.2), seed=seed).where("source = 'a'").collect()
+        taken.update({r["doc_id"]: r["copies"] for r in mixed})
+    missing = mixed[0]["target"] % sum(sizes)
+    whole = int(mixed[0]["target"] // sum(sizes))
+    order = sorted(sizes, reverse=True)
+    rate = next(r for k in range(30) if (r := (missing - sum(order[:k])) / sum(n * n for n in order[k:])) * order[k] < 1)
+    for i, size in enumerate(sizes):
+        chance = min(1, rate * size)
+        often = taken[i] / rounds - whole
+        assert often == 1 if chance == 1 else abs(often - chance) < 0.4
+    groups = [sum(taken[i] / rounds - whole for i, s in enumerate(sizes) if s == size) / sizes.count(size) for size in (60, 30, 5)]
+    assert groups == sorted(groups, reverse=True)
+
+
+def test_many_sources_are_joined_by_source(spark, monkeypatch):
+    docs, _ = some_docs(spark)
+    few = sorted(map(str, mixing.mix(docs).collect()))
+    monkeypatch.setattr(mixing, "SMALL_TABLE", 0)
+    assert sorted(map(str, mixing.mix(docs).collect())) == few
+
+
 def test_source_targets_share_what_full_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), (None, 890)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes, (5, 2, 1), 3).collect()}
@@ -146,6 +184,24 @@ def test_secret_spans_match_regular_expressions(spark):
     assert {r.doc_id: [(s.start, s["rank"], s.end) for s in r.secrets if s["rank"] < 3] for r in got} == want
 
 
+def test_very_long_strings_are_scanned_whole(spark):
+    rng = random.Random(6)
+    long = "".join(rng.choices("ABCDEFGHIJKLMNOPabcdefghijklmnop0123456789+/", k=1_000_000))
+    docs = spark.createDataFrame([(1, f"data {long} end"), (2, "aB1+" * 250_000), (3, None)], "doc_id long, text string")
+    found = {r["doc_id"]: [(s["start"], s["end"]) for s in r["secrets"] if s["rank"] == 3] for r in secrets.find_secrets(docs).collect()}
+    assert found == {1: [(5, 1_000_005)], 2: [], 3: []}
+    assert secrets.find_secrets(docs.where("false")).collect() == []
+
+
+def test_highest_entropy_matches_every_window(spark):
+    rng = random.Random(7)
+    runs = ["".join(rng.choices("aabbcdefgh", k=n)) for n in (3, 8, 9, 40, 200)]
+    frame = spark.createDataFrame([(r,) for r in runs], "run string")
+    for run, best in frame.select("run", secrets.highest_entropy(F.col("run"), "abcdefgh", window=8)).collect():
+        windows = [Counter(run[i : i + 8]).values() for i in range(len(run) - 7)]
+        assert best == pytest.approx(max((-sum(n / 8 * np.log2(n / 8) for n in counts) for counts in windows), default=0))
+
+
 def test_entropy_finds_random_strings_only(spark):
     docs = spark.createDataFrame([("see Zk3vQ9xLr7TpW2mYb8NcHs4J now",), ("zzzzzzzzzz1zzzzzzzzzzzzzzzz",), ("ABCDEFGHIJKLMNOPQRSTUVWX123",)], "text string")
     assert [secrets.KINDS[s["rank"]] for r in secrets.find_secrets(docs).collect() for s in r.secrets] == ["entropy"]
@@ -196,6 +252,16 @@ def test_conversations_survive_packing(spark, limit):
         assert sum(len(r.input_ids) for r in packed.collect()) < sum(r.formatted_chars for r in got.values())
 
 
+def test_very_long_turns_survive_packing(spark):
+    ranks = chat.vocabulary()
+    turns = [(1, 0, "user", " " * 1_000_000), (1, 1, "assistant", "x" * 200_000 + "\n" * 70_000), (2, 0, "user", "é" * 65_537)]
+    table = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    got = {r["conv_id"]: (r["n_turns"], r["turns_sha256"], r["loss_chars"]) for r in chat.conversations_in(chat.pack(table, ranks), ranks).collect()}
+    said = {c: "".join(f"{role}\n{text}\n" for conv, _, role, text in turns if conv == c) for c in (1, 2)}
+    assert got == {c: (2 - (c == 2), hashlib.sha256(said[c].encode()).hexdigest(), 270_000 * (c == 1)) for c in (1, 2)}
+    assert chat.pack(table.where("false"), ranks).collect() == []
+
+
 def test_classifiers_tell_held_out_texts_apart(spark):
     rng = random.Random(5)
     common = {"en": ["the", "and", "house", "with"], "de": ["der", "und", "haus", "mit"]}
@@ -271,3 +337,38 @@ def test_large_ids_stay_exact_beside_a_missing_one(spark):
     assert {r.keep_id for r in one_shard} == {r[0] for r in rows} and sum(r.group_size for r in one_shard) == 42
     near = near_duplicates.near_duplicate_groups(docs, 4, 4).collect()
     assert {r.doc_id for r in near} == {r[0] for r in rows}
+
+
+def test_a_near_copy_takes_no_other_document_with_it(spark):
+    """One doc_id stands for two documents, of which one nearly repeats another document."""
+    import corpus_pipeline
+
+    rng = random.Random(8)
+    one, other = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(400)) for _ in range(2))
+    docs = spark.createDataFrame([(3, one), (7, one + " end"), (7, other), (None, other + " end")], "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in left.collect()) == sorted([(3, one), (7, other), (0, other + " end")])
+
+
+def test_mix_keeps_a_given_copy_column(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "a b c", "s", "mine")], "doc_id long, text string, source string, copy string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == ["doc_id", "text", "source", "copy as given", "copy"]
+    assert {tuple(r)[:4] for r in mixed.collect()} == {(1, "a b c", "s", "mine")}
+
+
+def test_whole_pipeline(spark, tmp_path):
+    """A clean text stays; a text without letters, copies, a near copy and a benchmark passage go."""
+    import corpus_pipeline
+
+    rng = random.Random(9)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(300)) for _ in range(6)]
+    rows = [(i, text, "en", "s") for i, text in enumerate(texts)]
+    rows += [(10, texts[0] + " ", "en", "s"), (11, texts[1] + " more", None, "s"), (12, "123 456", "en", "s"), (13, None, None, None), (1, texts[1], "en", "s")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("q1", " ".join(texts[5].split()[20:60]))], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.run(spark, str(tmp_path))
+    assert {r["doc_id"]: r["copy"] for r in kept.collect()} == dict.fromkeys(range(5), 1)
+    assert kept.columns == ["doc_id", "text", "lang", "source", "copy"]
