@@ -35,7 +35,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents with equal texts, keeps one row with the smallest doc_id, and one without an id if there is any."""
     given = _renamed(docs, "digest")
-    found = exact_duplicates.exact_duplicates(docs).where("doc_id <> keep_id").select("doc_id", "digest").distinct()
+    found = exact_duplicates.exact_duplicates(docs).where("doc_id <> keep_id").select("doc_id", "digest")
     single = given.withColumn("digest", exact_duplicates.text_digest()).dropDuplicates(["doc_id", "digest"])
     return single.join(found, ["doc_id", "digest"], "left_anti").select(*given.columns).toDF(*docs.columns)
 
@@ -43,8 +43,10 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents linked by near fingerprints, keeps the one with the smallest doc_id; documents without an id stay."""
     groups = near_duplicates.near_duplicate_groups(docs, shingle_words=4, max_bits=4)
-    repeats = groups.where("doc_id <> component_id")
-    return docs.join(repeats.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    repeats = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("repeat_id"), "text_hash")
+    # The text counts as well, since one doc_id may stand for several documents.
+    same = (docs["doc_id"] == F.col("repeat_id")) & F.xxhash64(docs["text"]).eqNullSafe(F.col("text_hash"))
+    return docs.join(repeats, same, "left_anti")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -58,13 +60,12 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats or drops documents so that sources reach their target shares; `copy` numbers a document's copies from 1.
 
-    Documents without words are not part of the mix.
+    Documents without words are not part of the mix. A column `copy` of `docs` is returned as `copy as given`.
     """
-    docs = docs.drop("copy")
     given = _renamed(docs, "mix")
     copies = F.sequence(F.lit(1), "mix.copies")
     mixed = mixing.with_copies(given).where("mix.copies > 0").select(*given.columns, F.explode(copies))
-    return mixed.toDF(*docs.columns, "copy")
+    return mixed.toDF(*_renamed(docs, "copy").columns, "copy")
 
 
 STAGES = [
