@@ -1,4 +1,4 @@
-"""How late payment records reach us, to size watermarks and streaming state."""
+"""How late payment records reach us, and whether all of them were stored."""
 
 from __future__ import annotations
 
@@ -39,3 +39,14 @@ def late_arrival_report(receipts: DataFrame, payments: DataFrame, late_seconds:
         F.min(F.when(100 * F.col("up_to") >= 99 * F.col("delays"), F.col("delay"))).alias("p99_delay"),
         F.max("delay").alias("max_delay"), F.sum("repeats").alias("repeats"), F.max("gap").alias("max_repeat_gap"),
     )
+
+
+def reconcile_receipts(receipts: DataFrame, txns: DataFrame) -> DataFrame:
+    """Payment ids whose numbers of received and stored records differ, with the time span of their receipts."""
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    records = receipts.select("txn_id", "received_at", one.alias("received"), none.alias("stored")).unionByName(
+        txns.select(F.col("id").alias("txn_id"), none.alias("received"), one.alias("stored")), allowMissingColumns=True)
+    return records.groupBy("txn_id").agg(
+        F.sum("received").alias("received"), F.sum("stored").alias("stored"),
+        F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"),
+    ).where("received <> stored")

@@ -15,7 +15,7 @@ from paysift.functions import recode
 from paysift.functions.parsing import money_exact, money_whole_dollars, whole_number
 from paysift.operators import (arrivals, cards as card_ops, cleaning, customers, dedupe, enrich, fraud, loyalty,
                                marts, models, quality, risk, sequences, sketches, spend)
-from paysift.plans import batch_jobs, fraud_scoring
+from paysift.plans import batch_jobs, fraud_scoring, star_schema
 from paysift.session import work_dir
 from paysift.sources import documents
 from paysift.sources.raw import SOURCE_ORDER, RawTables, table_path
@@ -408,6 +408,11 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     return arrivals.late_arrival_report(receipts, payments_deduped(spark, root, "date"))
 
 
+def reconcile_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Payments with more or fewer received records than stored ones."""
+    return arrivals.reconcile_receipts(spark.read.parquet(table_path(root, "txn_receipts")), RawTables(spark, root).transactions())
+
+
 # ---------------------------------------------------------------- fraud
 
 def labelled_payments(spark: SparkSession, root: str, *columns: str) -> DataFrame:
@@ -454,6 +459,12 @@ def compromised_merchants(spark: SparkSession, root: str) -> DataFrame:
     return risk.compromised_merchants(fraud.attach_labels(payments, labels(spark, root), "left"))
 
 
+def fraud_rule_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts, precision and recall of the alert rules on labelled payments."""
+    payments = payments_deduped(spark, root, "client_id", "card_id", "date", "amount", "use_chip", "merchant_state")
+    return risk.fraud_rule_backtest(fraud.attach_labels(payments, labels(spark, root), "left"), cards_clean(spark, root))
+
+
 def fraud_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Fraud score for every payment from a model trained outside the held-out ids."""
     _, scores = _fraud_model(spark, root)
@@ -586,6 +597,12 @@ def publish_marts_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
                                                  work_dir(spark, root, "warehouse"))
 
 
+def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Write customer, card, merchant, category and payment tables for reporting tools; the payments read back."""
+    return star_schema.build(spark, payments_deduped(spark, root), labels(spark, root), users_clean(spark, root),
+                             cards_clean(spark, root), codes(spark, root), work_dir(spark, root, "star_schema"))
+
+
 def partitioned_payment_export(spark: SparkSession, root: str) -> DataFrame:
     """Write payments partitioned by UTC year and month; rows per partition."""
     return batch_jobs.export_partitioned_payments(spark, txns_clean(spark, root),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir, normalized
 from paysift import queries
 from paysift.operators import arrivals, risk
+from paysift.session import work_dir
 from paysift.sources.raw import table_path
 
 HOUR, DAY = dt.timedelta(hours=1), dt.timedelta(days=1)
@@ -199,3 +200,56 @@ def test_fraud_rate_by_merchant_state(spark, root):
     labelled = queries.labelled_payments(spark, root).collect()
     want = [(state, len(rows), sum(r["is_fraud"] for r in rows), sum(r["is_fraud"] for r in rows) / len(rows)) for state, rows in _by(labelled, "merchant_state").items()]
     assert normalized(queries.fraud_rate_by_merchant_state(spark, root).collect()) == normalized(want)
+
+
+def test_reconcile_receipts(spark, root):
+    receipts = spark.read.parquet(table_path(root, "txn_receipts")).collect()
+    stored = Counter(r["id"] for r in queries.clean_transactions(spark, root).select("id").collect())
+    received = _by(receipts, "txn_id")
+    want = []
+    for i in stored.keys() | received.keys():
+        times = [r["received_at"] for r in received.get(i, []) if r["received_at"] is not None]
+        if len(received.get(i, [])) != stored[i]:
+            want.append((i, len(received.get(i, [])), stored[i], min(times, default=None), max(times, default=None)))
+    got = queries.reconcile_receipts(spark, root).collect()
+    assert normalized(got) == normalized(want)
+    assert sum(r["received"] - r["stored"] for r in got) == len(receipts) - sum(stored.values())
+
+
+def test_fraud_rule_backtest(spark, root):
+    flags = {r["id"]: r["is_fraud"] for r in queries.labelled_payments(spark, root).collect()}
+    dark = {r["id"] for r in queries.cards_clean(spark, root).where("card_on_dark_web").collect()}
+    alerts = {
+        "velocity": {r["id"] for r in queries.card_velocity_alerts_batch(spark, root).collect()},
+        "location": {r["id"] for r in queries.card_location_jumps(spark, root).collect()},
+        "amount": {r["id"] for r in queries.amount_anomaly_scores(spark, root).where("is_outlier").collect()},
+        "dark_web": {r["id"] for r in queries.payments_deduped(spark, root).collect() if r["card_id"] in dark},
+    }
+    alerts["any"] = set.union(*alerts.values())
+    want = []
+    for rule, ids in alerts.items():
+        labelled, caught = sum(i in flags for i in ids), sum(flags.get(i, False) for i in ids)
+        want.append((rule, len(ids), labelled, caught, caught / labelled if labelled else None, caught / sum(flags.values()) if any(flags.values()) else None))
+    assert normalized(queries.fraud_rule_backtest(spark, root).collect()) == normalized(want)
+
+
+def test_star_schema_references_resolve(spark, root):
+    facts = queries.build_star_schema(spark, root)
+    folder = work_dir(spark, root, "star_schema")
+    source = {r["id"]: r for r in queries.payments_deduped(spark, root).collect()}
+    flags = {r["id"]: r["is_fraud"] for r in queries.labelled_payments(spark, root).collect()}
+    keys = {}
+    for name, key in (("customers", "id"), ("cards", "id"), ("merchants", "merchant_id"), ("categories", "mcc")):
+        table = spark.read.parquet(f"{folder}/{name}")
+        assert not {"cvv", "card_number"} & set(table.columns)
+        rows = [r[key] for r in table.collect()]
+        keys[name] = set(rows)
+        assert len(rows) == len(keys[name])
+    rows = facts.collect()
+    assert len(rows) == len(source)
+    for r in rows:
+        p = source[r["id"]]
+        assert (r["date"], r["amount"], r["merchant_id"], r["is_fraud"]) == (p["date"], p["amount"], p["merchant_id"], flags.get(r["id"]))
+        for column, table in (("client_id", "customers"), ("card_id", "cards"), ("mcc", "categories")):
+            assert r[column] == (p[column] if p[column] in keys[table] else None)
+        assert r["merchant_id"] in keys["merchants"]
