@@ -11,7 +11,6 @@ is scored by one matrix product.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,10 +24,14 @@ from paysift.llm.sampling import labelled_documents
 #: Presence vectors have this many places, shared by n-grams with equal hashes.
 PLACES = 1 << 15
 LONGEST = 3
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 
+def lettered(text: str | None) -> bool:
+    """Whether a text has a letter; numerals such as ² and ½ are none."""
+    return bool(text) and any(map(str.isalpha, text))
+
+
 def presence(text: str) -> np.ndarray:
     """Which hashed n-grams occur in the lower-cased text; every run of other than letters counts as one space."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), dtype=np.uint32)
@@ -57,7 +60,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and score from 0 to 1 of each text; `und` and 0 for texts without a letter."""
         names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        known = [i for i, text in enumerate(texts) if text and LETTER.search(text)] if self.languages else []
+        known = [i for i, text in enumerate(texts) if lettered(text)] if self.languages else []
         for at in range(0, len(known), 256):
             rows = known[at : at + 256]
             seen = np.stack([presence(texts[i]) for i in rows]).astype(np.float32)
@@ -102,7 +105,7 @@ def fit(docs: DataFrame, per_language: int = 500) -> LanguageModel:
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch[[bool(t) and bool(LETTER.search(t)) for t in batch["text"]]]
+            batch = batch[[lettered(t) for t in batch["text"]]]
             packed = [np.packbits(presence(text)).tobytes() for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "lang": batch["lang"], "seen": packed})
 
@@ -118,7 +121,7 @@ def has_letter(text: str) -> Column:
 
     @F.pandas_udf("boolean")
     def search(texts: pd.Series) -> pd.Series:
-        return pd.Series([bool(t) and bool(LETTER.search(t)) for t in texts], dtype=bool)
+        return pd.Series([lettered(t) for t in texts], dtype=bool)
 
     return search(text)
 

@@ -372,3 +372,7 @@ def test_whole_pipeline(spark, tmp_path):
     kept = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"]: r["copy"] for r in kept.collect()} == dict.fromkeys(range(5), 1)
     assert kept.columns == ["doc_id", "text", "lang", "source", "copy"]
+
+
+def test_numerals_are_no_letters():
+    assert [language.lettered(t) for t in (None, "", "²½①", "12 _-", "²x", "語", "ª")] == [False, False, False, False, True, True, True]
