@@ -355,7 +355,7 @@ def card_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def card_velocity_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Velocity alerts maintained from the payment file stream."""
-    out = work_dir(spark, root, "streams", "velocity")
+    out = work_dir(spark, root, "streams", "card_velocity")
     return feeds.velocity_alerts(spark, table_path(root, "card_txns"), out)
 
 
@@ -631,7 +631,7 @@ def stream_daily_spend_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_drop_resent_payments(spark: SparkSession, root: str) -> DataFrame:
     """Pass each payment id once, in source order, from the payment stream."""
-    return feeds.merged_payments(spark, table_path(root, "card_txns"), work_dir(spark, root, "streams", "first_seen"), first=True)
+    return feeds.merged_payments(spark, table_path(root, "card_txns"), work_dir(spark, root, "streams", "first_payments"), first=True)
 
 
 # ---------------------------------------------------------------- single rules as reports
