@@ -8,6 +8,8 @@ exports, streams) write below the session's `spark.checkpoint.dir`.
 
 from __future__ import annotations
 
+from secrets import token_bytes
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from paysift.functions import recode
 from paysift.functions.parsing import money_exact, money_whole_dollars, whole_number
 from paysift.operators import (arrivals, cards as card_ops, cleaning, customers, dedupe, enrich, fraud, loyalty,
                                marts, models, quality, risk, sequences, sketches, spend)
-from paysift.plans import batch_jobs, fraud_scoring, star_schema
+from paysift.plans import batch_jobs, fraud_scoring, release, star_schema
 from paysift.session import work_dir
 from paysift.sources import documents
 from paysift.sources.raw import SOURCE_ORDER, RawTables, table_path
@@ -603,6 +605,12 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
                              cards_clean(spark, root), codes(spark, root), work_dir(spark, root, "star_schema"))
 
 
+def pseudonymous_release(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
+    """Write customers, cards, payments and labels with pseudonyms for ids; without a `key`, under a new one that is then forgotten."""
+    return release.pseudonymous_release(spark, users_clean(spark, root), cards_clean(spark, root), payments_deduped(spark, root),
+                                        labels(spark, root), key or token_bytes(32), work_dir(spark, root, "exports", "release"))
+
+
 def partitioned_payment_export(spark: SparkSession, root: str) -> DataFrame:
     """Write payments partitioned by UTC year and month; rows per partition."""
     return batch_jobs.export_partitioned_payments(spark, txns_clean(spark, root),
