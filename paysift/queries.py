@@ -8,6 +8,7 @@ exports, streams) write below the session's `spark.checkpoint.dir`.
 
 from __future__ import annotations
 
+import datetime as dt
 from secrets import token_bytes
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from paysift.functions import recode
 from paysift.functions.parsing import money_exact, money_whole_dollars, whole_number
-from paysift.operators import (arrivals, cards as card_ops, cleaning, customers, dedupe, enrich, fraud, loyalty,
+from paysift.operators import (arrivals, cards as card_ops, cleaning, customers, dedupe, enrich, forecast, fraud, loyalty,
                                marts, models, quality, risk, sequences, sketches, spend)
 from paysift.plans import batch_jobs, fraud_scoring, release, star_schema
 from paysift.session import work_dir
@@ -178,6 +179,11 @@ def monthly_spend_by_category(spark: SparkSession, root: str) -> DataFrame:
     return spend.monthly_spend_by_category(txns_with_category(spark, root))
 
 
+def forecast_category_spend(spark: SparkSession, root: str, as_of: dt.date = dt.date(2019, 10, 1)) -> DataFrame:
+    """Expected spend per category in the three months from `as_of`, learned from the months before."""
+    return forecast.forecast_category_spend(monthly_spend_by_category(spark, root), as_of)
+
+
 def spend_by_merchant_state(spark: SparkSession, root: str) -> DataFrame:
     """Payments, spend and distinct customers per merchant state."""
     return spend.spend_by_merchant_state(txns_clean(spark, root))
