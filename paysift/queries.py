@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from paysift.functions import recode
 from paysift.functions.parsing import money_exact, money_whole_dollars, whole_number
-from paysift.operators import (arrivals, cards as card_ops, cleaning, customers, dedupe, enrich, forecast, fraud, loyalty,
+from paysift.operators import (arrivals, cards as card_ops, churn, cleaning, customers, dedupe, enrich, forecast, fraud, loyalty,
                                marts, models, quality, risk, sequences, sketches, spend)
 from paysift.plans import batch_jobs, fraud_scoring, release, star_schema
 from paysift.session import work_dir
@@ -334,6 +334,11 @@ def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     return customers.rfm_scores(payments_deduped(spark, root, "client_id", "date", "amount"))
 
 
+def churn_scores(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2019, 10, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Each customer's chance to make no payment in the 90 days from `as_of`."""
+    return churn.churn_scores(payments_deduped(spark, root, "client_id", "date"), RawTables(spark, root).users(), as_of)
+
+
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     """Five k-means segments of standardised customer features."""
     return customers.customer_segments(users_clean(spark, root))

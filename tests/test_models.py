@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from paysift import queries
 from paysift.functions.recode import label_is_fraud
-from paysift.operators import customers, fraud
+from paysift.operators import churn, customers, fraud
 from paysift.plans import fraud_scoring
 from paysift.session import work_dir
 from paysift.streaming import feeds
@@ -107,3 +110,31 @@ def test_alert_job_trains_once(spark):
     note = spark.read.parquet(f"{work_dir(spark, root, 'streams', 'fraud_alerts')}/scoring/trained").first()
     assert sorted(queries.stream_fraud_alerts(spark, root).collect()) == sorted(first)
     assert spark.read.parquet(f"{work_dir(spark, root, 'streams', 'fraud_alerts')}/scoring/trained").first() == note
+
+
+AS_OF = dt.datetime(2019, 10, 1, tzinfo=dt.timezone.utc)
+
+
+def test_churn_scores_rank_customers_who_stop(spark):
+    root = data_dir("sf0.01")
+    scores = queries.churn_scores(spark, root).toPandas()
+    payments = queries.payments_deduped(spark, root, "client_id", "date")
+    users = queries.users_clean(spark, root)
+    later = payments.where((F.col("date") >= F.lit(AS_OF)) & (F.col("date") < F.lit(AS_OF + dt.timedelta(days=90))))
+    active = {r[0] for r in later.select("client_id").distinct().collect()}
+    stopped = ~scores["client_id"].isin(active)
+    assert stopped.sum() > 20 and _auc(scores["churn_score"].values, stopped.values) >= 0.8
+    assert scores["churn_score"].between(0, 1).all() and scores["client_id"].is_unique
+    past = payments.where(F.col("date") < F.lit(AS_OF))
+    assert set(scores["client_id"]) == {r[0] for r in past.join(users, F.col("client_id") == users["id"], "left_semi").select("client_id").distinct().collect()}
+    without = churn.churn_scores(past, users, AS_OF).toPandas()  # what comes later has no influence
+    assert np.allclose(without.set_index("client_id")["churn_score"].sort_index(), scores.set_index("client_id")["churn_score"].sort_index())
+
+
+def test_churn_without_examples(spark):
+    # Made-up payments: nobody has stopped before, or there is no history to learn from.
+    users = spark.createDataFrame([(1,), (2,)], "id long")
+    steady = [(c, AS_OF - dt.timedelta(days=d)) for c in (1, 2, 3) for d in range(1, 500, 30)]
+    for rows, want in ((steady, {1: 0.0, 2: 0.0}), ([(1, AS_OF - dt.timedelta(days=1)), (2, AS_OF)], {1: 0.5}), ([], {})):
+        table = spark.createDataFrame(rows, "client_id long, date timestamp")
+        assert {r["client_id"]: r["churn_score"] for r in churn.churn_scores(table, users, AS_OF).collect()} == want
