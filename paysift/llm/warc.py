@@ -75,15 +75,18 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path) if ":" in path else f"file://{path}")
 
 
-def _inflated(stream) -> Iterator[bytes]:
-    """The contents of a gzip file of one or many members, piece by piece."""
+def _inflated(stream, most: int = 1 << 22) -> Iterator[bytes]:
+    """The contents of a gzip file of one or many members, in pieces of up to `most` bytes however well they compress."""
     inflate = zlib.decompressobj(31)
     while data := stream.read(1 << 20):
         while data:
-            yield inflate.decompress(data)
-            data = inflate.unused_data
+            yield inflate.decompress(data, most)
             if inflate.eof:
-                inflate = zlib.decompressobj(31)
+                data, inflate = inflate.unused_data, zlib.decompressobj(31)
+            else:
+                data = inflate.unconsumed_tail
+    while rest := inflate.decompress(b"", most):  # all was read, but the last piece was full
+        yield rest
 
 
 def split_records(pieces: Iterator[bytes]) -> Iterator[bytes]:

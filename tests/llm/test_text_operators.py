@@ -5,7 +5,9 @@ All texts, conversations and credentials here are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import io
 import random
 import re
 from collections import Counter, defaultdict
@@ -376,3 +378,14 @@ def test_whole_pipeline(spark, tmp_path):
 
 def test_numerals_are_no_letters():
     assert [language.lettered(t) for t in (None, "", "²½①", "12 _-", "²x", "語", "ª")] == [False, False, False, False, True, True, True]
+
+
+@pytest.mark.parametrize("most", [1, 1000, 1 << 22])
+def test_archives_inflate_in_short_pieces(most):
+    """Members that shrink a thousandfold, an empty one, and one that fills its last piece exactly."""
+    contents = [b"a" * 30_000, b"", b"bc" * 500, b"end"]
+    file = io.BytesIO(b"".join(map(gzip.compress, contents)))
+    pieces = list(warc._inflated(file, most))
+    assert b"".join(pieces) == b"".join(contents) and max(map(len, pieces)) <= most
+    tail = io.BytesIO(gzip.compress(b"x" * 5000))
+    assert b"".join(warc._inflated(tail, most)) == b"x" * 5000
