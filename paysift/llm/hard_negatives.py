@@ -26,22 +26,39 @@ from paysift.llm.near_vectors import is_finite
 #: Rows per block, and anchors that are searched for in one task.
 BLOCK_ROWS, BLOCK_ANCHORS = 8192, 512
 
+#: Scores are whole numbers of 64 bits; those that would lie further from 0 count as this far from it.
+FURTHEST = 2**63 - 1
+
 
 class SortedLists:
     """Vectors of whole numbers with one list per dimension, sorted by component."""
 
     def __init__(self, rows: pd.DataFrame) -> None:
         self.keys, self.ids, self.labels = (rows[name].to_numpy() for name in ("row", "vec_id", "label"))
-        self.vectors = np.stack(rows["vector"].to_list())  # doubles, whose products and sums are exact below 2^53
+        self.vectors = np.stack(rows["vector"].to_list())  # whole numbers, held exactly
+        self.largest = np.abs(self.vectors).max(axis=1, initial=0)
         self.order = np.argsort(self.vectors, axis=0, kind="stable")
 
-    def search(self, anchor: np.ndarray, wanted: np.ndarray, windows: list[tuple[float, float]], most: int) -> list[pd.DataFrame]:
+    def scores(self, rows: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+        """Exact inner products of the anchor with `rows`."""
+        vectors, most = self.vectors[rows], self.largest[rows] * np.abs(anchor).max(initial=0) * len(anchor)
+        small, large = most < 2**53, most >= 2**62  # sums of doubles are exact below 2^53
+        if small.all():
+            return (vectors @ anchor).astype(np.int64)
+        found, between = np.empty(len(rows), np.int64), ~small & ~large
+        found[small] = vectors[small] @ anchor
+        found[between] = vectors[between].astype(np.int64) @ anchor.astype(np.int64)
+        whole = [int(x) for x in anchor]
+        found[large] = [max(-FURTHEST, min(FURTHEST, sum(int(x) * y for x, y in zip(row, whole)))) for row in vectors[large]]
+        return found
+
+    def search(self, anchor: np.ndarray, wanted: np.ndarray, windows: list[tuple[int, int]], most: int) -> list[pd.DataFrame]:
         """(vec_id, score) of the `most` best rows with a score in each window (low, high); ties by smaller id.
 
         Rows that are not marked in `wanted` are passed over.
         """
         size, lists, falling = len(self.ids), np.arange(len(anchor)), anchor > 0
-        unread, rows, scores = wanted.copy(), np.empty(0, np.int64), np.empty(0)
+        unread, rows, scores = wanted.copy(), np.empty(0, np.int64), np.empty(0, np.int64)
         start, end = 0, min(16, size)
         while True:
             # Sorted access: the next rows of every list, from the end with the largest products.
@@ -52,10 +69,11 @@ class SortedLists:
             new = np.flatnonzero(turned_up & unread)
             unread[new] = False
             # Random access: their exact scores.
-            rows, scores = np.concatenate([rows, new]), np.concatenate([scores, self.vectors[new] @ anchor])
+            rows, scores = np.concatenate([rows, new]), np.concatenate([scores, self.scores(new, anchor)])
             best = np.lexsort((self.ids[rows], -scores))
             rows, scores = rows[best], scores[best]
-            threshold = self.vectors[read[-1], lists] @ anchor
+            products = self.vectors[read[-1], lists] * anchor
+            threshold = products.sum() + np.abs(products).sum() * len(anchor) * 2.0**-52  # never too low by rounding
             found, settled = [], True
             for low, high in windows:
                 first, last = np.searchsorted(-scores, -high, "left"), np.searchsorted(-scores, -low, "right")
@@ -76,7 +94,8 @@ def best_rows(rows: DataFrame, anchors: DataFrame, same_label: bool, most: int)
     task of its own, which returns `most` rows per window at the most.
     """
     row_blocks, anchor_blocks = (max(1, -(-table.count() // size)) for table, size in ((rows, BLOCK_ROWS), (anchors, BLOCK_ANCHORS)))
-    dealt = {"rows": F.pmod(F.xxhash64("row"), F.lit(row_blocks)), "anchors": F.pmod(F.xxhash64("row"), F.lit(anchor_blocks))}
+    # Both tables need keys of one type: equal numbers of other types are sent to other tasks.
+    dealt = {name: F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int") for name, blocks in (("rows", row_blocks), ("anchors", anchor_blocks))}
 
     def search(lists: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -95,7 +114,7 @@ def best_rows(rows: DataFrame, anchors: DataFrame, same_label: bool, most: int)
     anchors = anchors.toDF(*anchors.columns)  # columns of its own, as both tables may come from one
     right = anchors.select("*", F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1))).alias("block"), dealt["anchors"].alias("asked"))
     found = left.groupBy("block", "asked").cogroup(right.groupBy("block", "asked")).applyInPandas(
-        search, "anchor long, window int, vec_id long, score double"
+        search, "anchor long, window int, vec_id long, score long"
     )
     order = Window.partitionBy("anchor", "window").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
@@ -107,23 +126,26 @@ def hard_negatives(
     """(anchor_id, positive_id, rank, negative_id, positive_score, negative_score) from `rows(vec_id, label, embedding)`.
 
     Components are rounded down to whole steps of 1 / `scale`, and scores are
-    inner products of these whole numbers. The `positives` best other rows of an
+    exact inner products of these whole numbers, of 64 bits. The `positives` best other rows of an
     anchor's label are its positives. For each of them, the `negatives` best rows
     of other labels that score within `percent` of the positive are returned.
     Rows without an id or label, and those whose vector is null, empty or has a
-    null or non-finite component, take no part. Vectors of different lengths
+    component that is null or, in these steps, not finite, take no part. Vectors of different lengths
     never meet. Repeated rows count as rows of their own; other columns are ignored.
     """
-    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    usable = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_finite("embedding"))
-    numbered = saved(usable.select(
-        F.monotonically_increasing_id().alias("row"), "vec_id", "label", steps.alias("vector"), is_anchor.alias("is_anchor")
-    ))
+    def whole_steps(x: Column) -> Column:
+        steps = x.cast("double") * scale
+        return F.when(F.abs(steps) < 2.0**53, F.floor(steps).cast("double")).otherwise(steps)  # larger doubles have no fraction
+
+    stepped = rows.select("vec_id", "label", F.transform("embedding", whole_steps).alias("vector"), is_anchor.alias("is_anchor"))
+    usable = stepped.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_finite("vector"))
+    numbered = saved(usable.select(F.monotonically_increasing_id().alias("row"), "*"))
     anchors, rows = numbered.where("is_anchor").drop("is_anchor"), numbered.drop("is_anchor")
 
-    everything = F.array(F.struct(F.lit(float("-inf")).alias("low"), F.lit(float("inf")).alias("high")))
+    everything = F.array(F.struct(F.lit(-FURTHEST).alias("low"), F.lit(FURTHEST).alias("high")))
     alike = saved(best_rows(rows, anchors.withColumn("windows", everything), True, positives))
-    low, high = (share * F.col("score") / 100 for share in percent)
+    shares = [F.col("score").cast("decimal(20,0)") * share / 100 for share in percent]
+    low, high = F.ceil(shares[0]).cast("long"), F.floor(shares[1]).cast("long")
     # One window per positive, in their order; at most `positives` for each anchor.
     windows = alike.groupBy(F.col("anchor").alias("row")).agg(
         F.array_sort(F.collect_list(F.struct("place", low.alias("low"), high.alias("high")))).alias("windows")
@@ -135,6 +157,6 @@ def hard_negatives(
         .join(anchors.select(F.col("row").alias("anchor"), F.col("vec_id").alias("anchor_id")), "anchor")
         .select(
             "anchor_id", "positive_id", F.col("place").alias("rank"), F.col("vec_id").alias("negative_id"),
-            F.col("positive_score").cast("long").alias("positive_score"), F.col("score").cast("long").alias("negative_score"),
+            "positive_score", F.col("score").alias("negative_score"),
         )
     )

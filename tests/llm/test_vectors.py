@@ -90,6 +90,28 @@ def test_hard_negatives_match_brute_force(spark, clusters, sizes, monkeypatch):
     assert {tuple(r) for r in found.collect()} == want and len(want) > 100
 
 
+def test_blocks_meet_when_each_has_a_task_of_its_own(spark, clusters, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(hard_negatives, "BLOCK_ANCHORS", 9)
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = hard_negatives.hard_negatives(spark.createDataFrame(clusters, SCHEMA), F.col("vec_id") % 5 == 0).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert {tuple(r) for r in found} == _mined(clusters, 5)
+
+
+@pytest.mark.parametrize("size", [3e5, 3e6, 5e6])
+def test_large_components_are_scored_exactly(spark, size):
+    """Above 2^53 doubles skip whole numbers."""
+    vectors = size * np.random.default_rng(4).uniform(0.6, 1, (60, 4)) * [1, 1, 1, -1]
+    rows = [(i, i % 3, row.tolist()) for i, row in enumerate(vectors)]
+    found = hard_negatives.hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 5 == 0)
+    want = _mined(rows, 5)
+    assert {tuple(r) for r in found.collect()} == want and len(want) > 50
+
+
 def test_search_leaves_low_rows_unread():
     """One row is far ahead of all others, so the ends of the lists settle the answer."""
     vectors = np.random.default_rng(2).integers(-5, 6, (1000, 3)).astype(float)
