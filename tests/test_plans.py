@@ -7,6 +7,7 @@ import pytest
 
 from conftest import data_dir
 from paysift import queries
+from paysift.operators import risk
 
 
 def _plan(df) -> str:
@@ -57,3 +58,12 @@ def test_sequences_window_over_timestamps_not_rows(spark, root):
     first_agg = plan.find("HashAggregate")
     first_window = plan.find("Window ")
     assert first_agg != -1 and first_window != -1
+
+
+def _optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_risk_features_move_payments_once_per_card_and_merchant(spark):
+    rows = spark.range(9).selectExpr("id", "id % 2 card_id", "id % 3 merchant_id", "timestamp_seconds(id) date", "1 amount")
+    assert "Join" not in _optimized(risk.payment_risk_features(rows))
