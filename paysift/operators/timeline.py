@@ -1,44 +1,4 @@
-"""Totals of everything that happened before a moment, for many moments at once.
+"""Units of time for moments in whole microseconds since 1970."""
 
-One key, such as an online merchant, may have a large share of all events, so
-no task gets a key's whole history. Totals are taken within each day, and per
-key only over its days.
-"""
-
-from __future__ import annotations
-
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-#: Moments are whole microseconds since 1970, in the column `at`.
 HOUR = 3_600_000_000
 DAY = 24 * HOUR
-
-
-def totals_before(events: DataFrame, moments: DataFrame, keys: list[str], sums: tuple[str, ...] = ()) -> DataFrame:
-    """`moments` with what the key's events strictly before `at` add up to.
-
-    Both tables have the columns `keys`, which hold no NULL, and `at`. Added are
-    `n`, the number of events; `latest`, the last one's `at`, or NULL; and each
-    of the numeric columns `sums` of `events`, where NULL counts as 0.
-    """
-    day = F.floor(F.col("at") / DAY).alias("_day")
-    measures = ["n", *sums]
-    happened = events.select(*keys, "at", day, F.lit(1).cast("long").alias("n"), F.col("at").alias("latest"), *sums)
-    asked = moments.select("*", day, F.lit(True).alias("_asked"))
-    both = happened.unionByName(asked, allowMissingColumns=True)
-
-    per_day = both.groupBy(*keys, "_day").agg(*[F.sum(m).alias(m) for m in measures], F.max("latest").alias("latest"))
-    earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    start = per_day.select(*keys, "_day", F.struct(
-        *[F.sum(m).over(earlier_days).alias(m) for m in measures], F.max("latest").over(earlier_days).alias("latest")).alias("_start"))
-
-    same_day = Window.partitionBy(*keys, "_day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    since = {m: F.sum(m).over(same_day) for m in measures} | {"latest": F.max("latest").over(same_day)}
-    within = both.select(*keys, "_day", "_asked", *[c for c in moments.columns if c not in keys], *[c.alias(m) for m, c in since.items()])
-
-    def total(m: str) -> Column:
-        return (F.coalesce(F.col(m), F.lit(0)) + F.coalesce(F.col(f"_start.{m}"), F.lit(0))).alias(m)
-
-    joined = within.where("_asked").join(start, [*keys, "_day"])
-    return joined.select(*moments.columns, *map(total, measures), F.coalesce("latest", "_start.latest").alias("latest"))

@@ -67,3 +67,8 @@ def _optimized(df) -> str:
 def test_risk_features_move_payments_once_per_card_and_merchant(spark):
     rows = spark.range(9).selectExpr("id", "id % 2 card_id", "id % 3 merchant_id", "timestamp_seconds(id) date", "1 amount")
     assert "Join" not in _optimized(risk.payment_risk_features(rows))
+
+
+def test_compromised_merchants_need_no_join(spark):
+    rows = spark.range(9).selectExpr("id % 2 card_id", "id % 3 merchant_id", "timestamp_seconds(id) date", "id = 5 is_fraud")
+    assert "Join" not in _optimized(risk.compromised_merchants(rows))
