@@ -11,6 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysift.session import kept
+
 FEATURES = ("recent_month", "recent_quarter", "recent_year", "payments", "silent_days", "known_days", "silent_gaps")
 
 
@@ -41,7 +43,7 @@ def churn_scores(payments: DataFrame, users: DataFrame, as_of: dt.datetime, days
     """
     past = payments.where(F.col("date") < F.lit(as_of))
     starts = [as_of - dt.timedelta(days=days * k) for k in range(spans + 1)]
-    snapshots = customer_snapshots(past, starts, days)
+    snapshots = kept(customer_snapshots(past, starts, days))  # small, and read by every step of the training
     now = snapshots.where(F.col("start") == F.lit(as_of)).join(users.select(F.col("id").alias("client_id")), "client_id", "left_semi")
     training = snapshots.where(F.col("start") < F.lit(as_of))
     share = training.agg(F.avg("stopped")).first()[0]

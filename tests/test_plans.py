@@ -3,11 +3,13 @@ category dictionary, pre-aggregation before joins, and no Python in hot paths.""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from conftest import data_dir
 from paysift import queries
-from paysift.operators import risk
+from paysift.operators import churn, risk
 
 
 def _plan(df) -> str:
@@ -72,3 +74,10 @@ def test_risk_features_move_payments_once_per_card_and_merchant(spark):
 def test_compromised_merchants_need_no_join(spark):
     rows = spark.range(9).selectExpr("id % 2 card_id", "id % 3 merchant_id", "timestamp_seconds(id) date", "id = 5 is_fraud")
     assert "Join" not in _optimized(risk.compromised_merchants(rows))
+
+
+def test_churn_training_reads_payments_once(spark):
+    """The scores come from stored snapshots, not from the payments again."""
+    as_of = dt.datetime(2019, 10, 1, tzinfo=dt.timezone.utc)
+    paid = spark.range(60).selectExpr("id % 6 client_id", "timestamp '2019-09-01' - make_dt_interval(cast(id * 9 as int)) date")
+    assert "Aggregate" not in _optimized(churn.churn_scores(paid, spark.range(6), as_of))
