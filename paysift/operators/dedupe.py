@@ -1,8 +1,9 @@
 """One row per payment id, chosen by source order.
 
-Both reductions are plain aggregations (`max_by` / `min_by` on the source
-position), so Spark combines rows map-side before the shuffle on id and a
-heavily repeated id never lands whole in one task.
+Both reductions are aggregations (`max_by` / `min_by` on the source position).
+Nearly all ids are distinct, so combining rows before the shuffle would sort
+every input split in memory and save next to nothing. Rows are therefore dealt
+out by id first and sorted in the much smaller shuffle partitions.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from paysift.sources.raw import SOURCE_ORDER
 def _pick(txns: DataFrame, key: str, latest: bool) -> DataFrame:
     cols = [c for c in txns.columns if c != SOURCE_ORDER]
     pick = F.max_by if latest else F.min_by
-    chosen = txns.groupBy(key).agg(pick(F.struct(*cols), F.col(SOURCE_ORDER)).alias("_row"))
+    chosen = txns.repartition(key).groupBy(key).agg(pick(F.struct(*cols), F.col(SOURCE_ORDER)).alias("_row"))
     return chosen.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 

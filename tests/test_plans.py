@@ -4,6 +4,7 @@ category dictionary, pre-aggregation before joins, and no Python in hot paths.""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -81,3 +82,14 @@ def test_churn_training_reads_payments_once(spark):
     as_of = dt.datetime(2019, 10, 1, tzinfo=dt.timezone.utc)
     paid = spark.range(60).selectExpr("id % 6 client_id", "timestamp '2019-09-01' - make_dt_interval(cast(id * 9 as int)) date")
     assert "Aggregate" not in _optimized(churn.churn_scores(paid, spark.range(6), as_of))
+
+
+def _before_shuffle(df) -> str:
+    """What the plan does with payments between their scan and their first shuffle."""
+    return re.split(r"FileScan parquet [^\n]*card_txns", _plan(df))[0].rsplit("Exchange", 1)[1]
+
+
+def test_dedupe_holds_no_split_in_memory(spark, root):
+    """Payments are sorted by id in shuffle partitions, not in whole input splits."""
+    steps = _before_shuffle(queries.dedupe_transactions(spark, root))
+    assert "Sort" not in steps and "Aggregate" not in steps
