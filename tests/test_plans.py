@@ -93,3 +93,8 @@ def test_dedupe_holds_no_split_in_memory(spark, root):
     """Payments are sorted by id in shuffle partitions, not in whole input splits."""
     steps = _before_shuffle(queries.dedupe_transactions(spark, root))
     assert "Sort" not in steps and "Aggregate" not in steps
+
+
+def test_sessions_hold_no_split_in_memory(spark, root):
+    steps = _before_shuffle(queries.card_activity_sessions(spark, root))
+    assert "Sort" not in steps and "Aggregate" not in steps
