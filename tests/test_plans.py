@@ -98,3 +98,8 @@ def test_dedupe_holds_no_split_in_memory(spark, root):
 def test_sessions_hold_no_split_in_memory(spark, root):
     steps = _before_shuffle(queries.card_activity_sessions(spark, root))
     assert "Sort" not in steps and "Aggregate" not in steps
+
+
+def test_recurring_payments_hold_no_split_in_memory(spark, root):
+    steps = _before_shuffle(queries.recurring_payments(spark, root))
+    assert "Sort" not in steps and "Aggregate" not in steps
