@@ -140,7 +140,14 @@ def route_validated(spark: SparkSession, flagged: DataFrame, path: str) -> DataF
     One pass over the input writes both, and both exist even if one has no rows.
     """
     stored = flagged.withColumn("reasons", F.when(~F.col("is_valid"), F.col("reasons")))
-    write_table(stored, path, partition_by=["is_valid"])
+    # With a file open for each side, a task needn't sort its rows by side first.
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(open_files)
+    spark.conf.set(open_files, 2)
+    try:
+        write_table(stored, path, partition_by=["is_valid"])
+    finally:
+        spark.conf.set(open_files, before)
     nothing = spark.createDataFrame([], stored.drop("is_valid").schema)
     for side in ("true", "false"):
         nothing.write.mode("append").parquet(f"{path}/is_valid={side}")
