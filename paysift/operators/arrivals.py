@@ -43,10 +43,10 @@ def late_arrival_report(receipts: DataFrame, payments: DataFrame, late_seconds:
 
 def reconcile_receipts(receipts: DataFrame, txns: DataFrame) -> DataFrame:
     """Payment ids whose numbers of received and stored records differ, with the time span of their receipts."""
-    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-    records = receipts.select("txn_id", "received_at", one.alias("received"), none.alias("stored")).unionByName(
-        txns.select(F.col("id").alias("txn_id"), none.alias("received"), one.alias("stored")), allowMissingColumns=True)
-    return records.groupBy("txn_id").agg(
-        F.sum("received").alias("received"), F.sum("stored").alias("stored"),
+    records = receipts.select("txn_id", "received_at", F.lit(True).alias("is_receipt")).unionByName(
+        txns.select(F.col("id").alias("txn_id"), F.lit(False).alias("is_receipt")), allowMissingColumns=True)
+    # Most payments have one record of each kind, so counting before the shuffle would only fill memory with ids.
+    return records.repartition("txn_id").groupBy("txn_id").agg(
+        F.count_if("is_receipt").alias("received"), F.count_if(~F.col("is_receipt")).alias("stored"),
         F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"),
     ).where("received <> stored")

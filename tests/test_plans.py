@@ -103,3 +103,7 @@ def test_sessions_hold_no_split_in_memory(spark, root):
 def test_recurring_payments_hold_no_split_in_memory(spark, root):
     steps = _before_shuffle(queries.recurring_payments(spark, root))
     assert "Sort" not in steps and "Aggregate" not in steps
+
+
+def test_receipts_are_counted_after_the_shuffle(spark, root):
+    assert "Aggregate" not in _before_shuffle(queries.reconcile_receipts(spark, root))
