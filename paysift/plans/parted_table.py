@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.session import kept
 from paysift.sources.raw import SOURCE_ORDER
 
 
@@ -43,16 +42,20 @@ class PartedTable:
         # One row per part, and a part holds many payments.
         return rows.join(F.broadcast(newest), [self.part, "batch"]).where("is_row").drop("is_row", "batch", "slot")
 
-    def replace(self, rows: DataFrame, parts: list, batch: int) -> None:
-        """Makes `rows` the only rows of `parts`; a part without rows becomes empty."""
+    def replace(self, rows: DataFrame, parts: list, batch: int, dealt: bool = False) -> None:
+        """Makes `rows` the only rows of `parts`; a part without rows becomes empty.
+
+        Rows are first brought together by part, unless they are `dealt` out that way already.
+        """
         if not parts:
             return
         current = self._versions(parts, batch).groupBy(self.part).agg(F.max_by("slot", "batch").alias("slot")).collect()
         second = [r[self.part] for r in current if r["slot"] == 0]
         slot = F.when(F.col(self.part).isin(second), 1).otherwise(0) if second else F.lit(0)
         marks = self.spark.createDataFrame([(p,) for p in parts], f"{self.part} bigint")
-        written = rows.withColumn("is_row", F.lit(True)).unionByName(marks, allowMissingColumns=True)
-        (written.withColumns({"batch": F.lit(batch).cast("bigint"), "slot": slot}).hint("rebalance", self.part)
+        written = rows.withColumn("is_row", F.lit(True)).unionByName(marks.coalesce(1), allowMissingColumns=True)
+        written = written.withColumns({"batch": F.lit(batch).cast("bigint"), "slot": slot})
+        ((written if dealt else written.hint("rebalance", self.part))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.part, "slot").parquet(self.path))
 
 
@@ -72,23 +75,35 @@ class PaymentsById:
         order = f"{SOURCE_ORDER} struct<file: string, block: bigint, row: bigint>"
         self.table = PartedTable(spark, path, f"{schema}, {order}", "id_range")
         self.part = F.coalesce(F.floor(F.col("id") / ids_per_part), F.lit(-1))
-        self.first = first
+        self.ids_per_part, self.first = ids_per_part, first
 
     def read(self) -> DataFrame:
         return self.table.read().drop("id_range", SOURCE_ORDER)
 
-    def merge(self, batch: DataFrame, number: int) -> DataFrame:
-        """Merges a batch; returns the rows that are new or replace another one, which is in `replaced`."""
+    def _newest(self, rows: DataFrame, *keys: str) -> DataFrame:
         pick = F.min_by if self.first else F.max_by
-        found = batch.groupBy("id").agg(pick(F.struct(*batch.columns), SOURCE_ORDER).alias("r")).select("r.*").withColumn("id_range", self.part)
-        old = self.table.read(parts_of(found, F.col("id_range")), number)
+        return rows.groupBy(*keys, "id").agg(pick(F.struct(*rows.drop(*keys, "id").columns), SOURCE_ORDER).alias("r")).select("id", *keys, "r.*")
+
+    def changes(self, batch: DataFrame, number: int) -> DataFrame:
+        """The rows of a batch that are new or replace another one, which is in `replaced`; to be read before it is merged."""
+        found = self._newest(batch.repartition("id")).withColumn("id_range", self.part)
+        old = self.table.read(parts_of(batch, self.part), number).select("id", *[c for c in batch.columns if c != "id"])
         held = old.select(F.struct(*old.columns).alias("replaced"))
         new, stored = F.col(SOURCE_ORDER), F.col(f"replaced.{SOURCE_ORDER}")
         wins = stored.isNull() | ((new < stored) if self.first else (new > stored))
-        changes = kept(found.join(held, F.col("id").eqNullSafe(F.col("replaced.id")), "left").where(wins))
-
-        parts = parts_of(changes, F.col("id_range"))
-        gone = changes.select(F.col("id").alias("changed_id"))
-        rest = self.table.read(parts, number).join(gone, F.col("id").eqNullSafe(F.col("changed_id")), "left_anti")
-        self.table.replace(rest.unionByName(changes.drop("replaced")), parts, number)
-        return changes
+        return found.join(held, F.col("id").eqNullSafe(F.col("replaced.id")), "left").where(wins)
+
+    def merge(self, batch: DataFrame, number: int) -> None:
+        """Merges a batch. Its rows are moved once, together with the stored rows of the id ranges that it changes."""
+        touched = parts_of(batch, self.part)
+        old = self.table.read(touched, number)
+        known = parts_of(old, F.col("id_range"))
+        again = batch.where(self.part.isin(known)).select("id", SOURCE_ORDER)
+        changed = parts_of(self.changes(again, number), F.col("id_range")) if known else []
+        parts = [p for p in touched if p not in set(known) - set(changed)]
+
+        rows = batch.withColumn("id_range", self.part).where(F.col("id_range").isin(parts)).unionByName(old.where(F.col("id_range").isin(parts)))
+        # Some pieces per range, so that a task holds a small share of one.
+        piece = F.coalesce(F.floor(F.col("id") / max(1, self.ids_per_part // 4)), F.lit(-1))
+        dealt = rows.withColumn("piece", piece).repartition("id_range", "piece")
+        self.table.replace(self._newest(dealt, "id_range", "piece").drop("piece"), parts, number, dealt=True)
