@@ -107,3 +107,8 @@ def test_recurring_payments_hold_no_split_in_memory(spark, root):
 
 def test_receipts_are_counted_after_the_shuffle(spark, root):
     assert "Aggregate" not in _before_shuffle(queries.reconcile_receipts(spark, root))
+
+
+def test_labels_leave_payments_dealt_out_by_id(spark, root):
+    """Joining on ids as text would move all payments again."""
+    assert "cast(id" not in _plan(queries.labelled_payments(spark, root))
