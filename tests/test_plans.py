@@ -7,8 +7,12 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
+from paysift.plans.parted_table import PartedTable, PaymentsById
+from paysift.operators import dedupe
+from paysift.sources.raw import SOURCE_ORDER, RawTables, shuffle_tasks, table_path
 from paysift import queries
 from paysift.operators import churn, risk
 
@@ -112,3 +116,13 @@ def test_receipts_are_counted_after_the_shuffle(spark, root):
 def test_labels_leave_payments_dealt_out_by_id(spark, root):
     """Joining on ids as text would move all payments again."""
     assert "cast(id" not in _plan(queries.labelled_payments(spark, root))
+
+
+def test_a_large_table_is_shared_by_more_tasks(spark, root):
+    """One row per id is picked by tasks that grow in number with the table, not in size."""
+    path = table_path(root, "card_txns")
+    assert shuffle_tasks(spark, path, task_bytes=1 << 40) is None
+    tasks = shuffle_tasks(spark, path, task_bytes=1000)
+    assert tasks > 8
+    picked = dedupe.dedupe_latest(RawTables(spark, root).transactions(with_source_order=True), tasks=tasks)
+    assert re.search(rf"hashpartitioning\(id[^)]*, {tasks}\)", _plan(picked))
