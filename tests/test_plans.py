@@ -118,6 +118,12 @@ def test_labels_leave_payments_dealt_out_by_id(spark, root):
     assert "cast(id" not in _plan(queries.labelled_payments(spark, root))
 
 
+def test_labels_are_combined_after_the_shuffle(spark, root):
+    """Labels are sorted by payment id in shuffle partitions, not in whole input splits."""
+    steps = _plan(queries.labels(spark, root)).split("FileScan parquet")[0].rsplit("Exchange", 1)[1]
+    assert "Sort" not in steps and "Aggregate" not in steps
+
+
 def test_a_large_table_is_shared_by_more_tasks(spark, root):
     """One row per id is picked by tasks that grow in number with the table, not in size."""
     path = table_path(root, "card_txns")
