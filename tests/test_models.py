@@ -138,3 +138,9 @@ def test_churn_without_examples(spark):
     for rows, want in ((steady, {1: 0.0, 2: 0.0}), ([(1, AS_OF - dt.timedelta(days=1)), (2, AS_OF)], {1: 0.5}), ([], {})):
         table = spark.createDataFrame(rows, "client_id long, date timestamp")
         assert {r["client_id"]: r["churn_score"] for r in churn.churn_scores(table, users, AS_OF).collect()} == want
+
+
+def test_classifier_scores_stored_payments(spark):
+    """Payments are picked and stored once, not read and moved again to be scored."""
+    scores = queries.fraud_classifier(spark, data_dir("sf0.001"))
+    assert not [f for f in scores.inputFiles() if "card_txns" in f]
