@@ -105,5 +105,8 @@ class PaymentsById:
         rows = batch.withColumn("id_range", self.part).where(F.col("id_range").isin(parts)).unionByName(old.where(F.col("id_range").isin(parts)))
         # Some pieces per range, so that a task holds a small share of one.
         piece = F.coalesce(F.floor(F.col("id") / max(1, self.ids_per_part // 4)), F.lit(-1))
-        dealt = rows.withColumn("piece", piece).repartition("id_range", "piece")
+        by = "id_range", "piece"
+        tasks = len(parts) * self.ids_per_part >> 18  # for at most 262,144 ids each, on average
+        enough = tasks <= int(self.table.spark.conf.get("spark.sql.shuffle.partitions"))
+        dealt = rows.withColumn("piece", piece).repartition(*(by if enough else (tasks, *by)))
         self.table.replace(self._newest(dealt, "id_range", "piece").drop("piece"), parts, number, dealt=True)

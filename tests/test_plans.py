@@ -124,6 +124,15 @@ def test_labels_are_combined_after_the_shuffle(spark, root):
     assert "Sort" not in steps and "Aggregate" not in steps
 
 
+def test_a_large_batch_is_merged_by_more_tasks(spark, tmp_path, monkeypatch):
+    """Tasks grow in number with the id ranges of a batch, not in size."""
+    plans = []
+    monkeypatch.setattr(PartedTable, "replace", lambda table, rows, *_, **__: plans.append(_plan(rows)))
+    place = F.struct(F.lit("a").alias("file"), F.lit(0).cast("bigint").alias("block"), F.col("id").alias("row"))
+    PaymentsById(spark, str(tmp_path / "t"), "id bigint").merge(spark.range(0, 10 << 20, 1 << 20).select("id", place.alias(SOURCE_ORDER)), 0)
+    assert re.search(r"hashpartitioning\(id_range[^)]*, 40\)", plans[0])
+
+
 def test_a_large_table_is_shared_by_more_tasks(spark, root):
     """One row per id is picked by tasks that grow in number with the table, not in size."""
     path = table_path(root, "card_txns")
