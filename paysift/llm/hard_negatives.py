@@ -11,6 +11,11 @@ of the anchor's component. Rows that turn up are scored exactly. No unread row
 can score more than the sum over the components last read (the threshold), so
 the search ends once that sum falls strictly below the last score wanted in
 every window. The best rows of all blocks together are the answer.
+
+Anchors are searched for in groups that read the lists together, so that one
+matrix product scores the rows that turn up for the whole group. In vectors of
+many independent components the threshold falls late and nearly all pairs of an
+anchor and a row are scored. Memory stays bounded by the size of the blocks.
 """
 
 from __future__ import annotations
@@ -23,8 +28,8 @@ from pyspark.sql import functions as F
 from paysift.llm.lineage import saved
 from paysift.llm.near_vectors import is_finite
 
-#: Rows per block, and anchors that are searched for in one task.
-BLOCK_ROWS, BLOCK_ANCHORS = 8192, 512
+#: Rows per block, anchors that meet a block in one task, and anchors that are searched for together.
+BLOCK_ROWS, BLOCK_ANCHORS, TOGETHER = 8192, 4096, 128
 
 #: Scores are whole numbers of 64 bits; those that would lie further from 0 count as this far from it.
 FURTHEST = 2**63 - 1
@@ -38,9 +43,18 @@ class SortedLists:
         self.vectors = np.stack(rows["vector"].to_list())  # whole numbers, held exactly
         self.largest = np.abs(self.vectors).max(axis=1, initial=0)
         self.order = np.argsort(self.vectors, axis=0, kind="stable")
-
-    def scores(self, rows: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-        """Exact inner products of the anchor with `rows`."""
+        self.places = np.empty_like(self.order)  # of each row in each list
+        np.put_along_axis(self.places, self.order, np.arange(len(rows))[:, None], axis=0)
+
+    def scores(self, rows: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+        """Exact inner products of each anchor with `rows`."""
+        most = self.largest[rows].max(initial=0) * np.abs(anchors).max(initial=0) * anchors.shape[1]
+        if most < 2**53:
+            return (anchors @ self.vectors[rows].T).astype(np.int64)
+        return np.stack([self.large_scores(rows, anchor) for anchor in anchors])
+
+    def large_scores(self, rows: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+        """Exact inner products of one anchor with `rows`, of which some may be too large for doubles."""
         vectors, most = self.vectors[rows], self.largest[rows] * np.abs(anchor).max(initial=0) * len(anchor)
         small, large = most < 2**53, most >= 2**62  # sums of doubles are exact below 2^53
         if small.all():
@@ -57,33 +71,67 @@ class SortedLists:
 
         Rows that are not marked in `wanted` are passed over.
         """
-        size, lists, falling = len(self.ids), np.arange(len(anchor)), anchor > 0
-        unread, rows, scores = wanted.copy(), np.empty(0, np.int64), np.empty(0, np.int64)
-        start, end = 0, min(16, size)
+        found = self.search_together(anchor[None], wanted[None], [windows], most)
+        return [found.loc[found["window"] == number, ["vec_id", "score"]] for number in range(len(windows))]
+
+    def search_together(self, anchors: np.ndarray, wanted: np.ndarray, windows: list[list[tuple[int, int]]], most: int) -> pd.DataFrame:
+        """(asking, window, vec_id, score): what `search` finds for each of `anchors`, with its place among them.
+
+        `wanted` has a row and `windows` a list for each anchor.
+        """
+        size, lists = len(self.ids), np.arange(anchors.shape[1])
+        # Sorted access: each list is read from the end with the largest products, or from both if the anchors' signs differ.
+        falling, rising = (anchors > 0).any(axis=0), (anchors <= 0).any(axis=0)
+        turn = np.minimum((size - 1 - self.places[:, falling]).min(axis=1, initial=size), self.places[:, rising].min(axis=1, initial=size))
+        rows = np.argsort(turn, kind="stable")  # as they turn up
+        turn, ids, wanted = turn[rows], self.ids[rows], wanted[:, rows]
+        scores, found = np.empty((len(anchors), size), np.int64), [[] for _ in anchors]
+        lows = np.array([max(low for low, _ in each) for each in windows])
+        asking, read, end = np.arange(len(anchors)), 0, min(16, size)
         while True:
-            # Sorted access: the next rows of every list, from the end with the largest products.
-            steps = np.arange(start, end)[:, None]
-            read = self.order[np.where(falling, size - 1 - steps, steps), lists]
-            turned_up = np.zeros(size, bool)
-            turned_up[read] = True
-            new = np.flatnonzero(turned_up & unread)
-            unread[new] = False
-            # Random access: their exact scores.
-            rows, scores = np.concatenate([rows, new]), np.concatenate([scores, self.scores(new, anchor)])
-            best = np.lexsort((self.ids[rows], -scores))
-            rows, scores = rows[best], scores[best]
-            products = self.vectors[read[-1], lists] * anchor
-            threshold = products.sum() + np.abs(products).sum() * len(anchor) * 2.0**-52  # never too low by rounding
-            found, settled = [], True
-            for low, high in windows:
-                first, last = np.searchsorted(-scores, -high, "left"), np.searchsorted(-scores, -low, "right")
-                inside = slice(first, max(first, min(last, first + most)))
-                found.append(pd.DataFrame({"vec_id": self.ids[rows[inside]], "score": scores[inside]}))
-                least = scores[first + most - 1] if last - first >= most else low
-                settled &= bool(threshold < least) or low > high
-            if settled or end == size:
-                return found
-            start, end = end, min(3 * end, size)
+            # Random access: the exact scores of the rows that are new.
+            before, read = read, int(np.searchsorted(turn, end))
+            scores[asking, before:read] = self.scores(rows[before:read], anchors[asking])
+            last = np.where(anchors[asking] > 0, self.vectors[self.order[size - end], lists], self.vectors[self.order[end - 1], lists])
+            products = last * anchors[asking]
+            threshold = products.sum(axis=1) + np.abs(products).sum(axis=1) * len(lists) * 2.0**-52  # never too low by rounding
+            if read == size:
+                threshold[:] = -np.inf  # no row is left
+            # The last score wanted is no higher than the best one read or the window's low end.
+            near = threshold < np.maximum(scores[asking, :read].max(axis=1), lows[asking])
+            settled = np.full(len(asking), read == size)
+            for place in np.flatnonzero(near | settled):
+                one = asking[place]
+                found[one], least = _best_in_windows(ids[:read], scores[one, :read], wanted[one, :read], windows[one], most)
+                settled[place] |= threshold[place] < least
+            asking = asking[~settled]
+            if not len(asking):
+                break
+            end = min(3 * end, size)
+        parts = [(one, number, *best) for one, each in enumerate(found) for number, best in enumerate(each)]
+        counts = [len(part[2]) for part in parts]
+        return pd.DataFrame({
+            "asking": np.repeat([part[0] for part in parts], counts), "window": np.repeat([part[1] for part in parts], counts),
+            "vec_id": np.concatenate([part[2] for part in parts]), "score": np.concatenate([part[3] for part in parts]),
+        })
+
+
+def _best_in_windows(
+    ids: np.ndarray, scores: np.ndarray, wanted: np.ndarray, windows: list[tuple[int, int]], most: int
+) -> tuple[list[tuple[np.ndarray, np.ndarray]], float]:
+    """(ids, scores) of the `most` best wanted rows in each window, and the score that others must reach to change any."""
+    lowest = min((low for low, high in windows if low <= high), default=np.inf)
+    inside = np.flatnonzero(wanted & (scores >= lowest))
+    best = inside[np.lexsort((ids[inside], -scores[inside]))]
+    ids, scores = ids[best], scores[best]
+    found, least = [], np.inf
+    for low, high in windows:
+        first, last = np.searchsorted(-scores, -high, "left"), np.searchsorted(-scores, -low, "right")
+        chosen = slice(first, max(first, min(last, first + most)))
+        found.append((ids[chosen], scores[chosen]))
+        if low <= high:
+            least = min(least, scores[first + most - 1] if last - first >= most else low)
+    return found, least
 
 
 def best_rows(rows: DataFrame, anchors: DataFrame, same_label: bool, most: int) -> DataFrame:
@@ -100,14 +148,15 @@ def best_rows(rows: DataFrame, anchors: DataFrame, same_label: bool, most: int)
     def search(lists: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         found = []
         by_length = {length: SortedLists(alike) for length, alike in lists.groupby(lists["vector"].map(len))}
-        for anchor in asking.itertuples():
-            block = by_length.get(len(anchor.vector))
-            if block is None:
-                continue
-            wanted = (block.labels == anchor.label) & (block.keys != anchor.row) if same_label else block.labels != anchor.label
-            windows = [(window["low"], window["high"]) for window in anchor.windows]
-            for number, best in enumerate(block.search(anchor.vector, wanted, windows, most)):
-                found.append(best.assign(anchor=anchor.row, window=number))
+        for length, alike in asking.groupby(asking["vector"].map(len)):
+            block = by_length.get(length)
+            for start in range(0, len(alike) if block else 0, TOGETHER):
+                some = alike.iloc[start : start + TOGETHER]
+                keys, labels = some["row"].to_numpy(), some["label"].to_numpy()[:, None]
+                wanted = (block.labels == labels) & (block.keys != keys[:, None]) if same_label else block.labels != labels
+                windows = [[(window["low"], window["high"]) for window in each] for each in some["windows"]]
+                best = block.search_together(np.stack(some["vector"].to_list()), wanted, windows, most)
+                found.append(best.assign(anchor=keys[best["asking"]]).drop(columns="asking"))
         return pd.concat(found) if found else pd.DataFrame(columns=["anchor", "window", "vec_id", "score"])
 
     left = rows.select("*", dealt["rows"].alias("block"), F.explode(F.sequence(F.lit(0), F.lit(anchor_blocks - 1))).alias("asked"))

@@ -123,6 +123,22 @@ def test_search_leaves_low_rows_unread():
     assert best.to_numpy().tolist() == [[17, 2700]]
 
 
+def test_anchors_are_scored_together(monkeypatch):
+    """A group of anchors needs no more products of matrices than one anchor alone."""
+    vectors = np.random.default_rng(3).integers(-50, 51, (500, 8)).astype(float)
+    lists = hard_negatives.SortedLists(pd.DataFrame({"row": range(500), "vec_id": range(500), "label": 0, "vector": list(vectors)}))
+    windows, wanted = [(-(10**6), 10**6), (100, 4000)], np.arange(500) % 3 > 0
+    alone = [[best.to_numpy().tolist() for best in lists.search(anchor, wanted, windows, 4)] for anchor in vectors[:100]]
+    calls, scores = [], lists.scores
+    monkeypatch.setattr(lists, "scores", lambda *given: calls.append(1) or scores(*given))
+    found = lists.search_together(vectors[:100], np.tile(wanted, (100, 1)), [windows] * 100, 4)
+    assert len(calls) <= 5
+    together = [[found.loc[(found["asking"] == a) & (found["window"] == w), ["vec_id", "score"]].to_numpy().tolist() for w in (0, 1)] for a in range(100)]
+    products = vectors[:100].astype(int) @ vectors.astype(int).T
+    best = [[[i, p[i]] for i in sorted(np.flatnonzero(wanted & (p <= high)), key=lambda i: (-p[i], i))[:4]] for p in products for _, high in windows]
+    assert alone == together == [best[2 * a : 2 * a + 2] for a in range(100)]
+
+
 def test_rows_that_take_no_part_in_mining(spark):
     rows = [
         (10, 1, [1.0, 0.0]), (11, 1, [0.9, 0.0]), (12, 2, [0.8, 0.0]), (13, 2, [0.8, 0.0]), (13, 2, [0.8, 0.0]),
