@@ -52,17 +52,23 @@ def customer_retention_cohorts(payments: DataFrame, users: DataFrame) -> DataFra
                          (F.col("active_customers") / size).alias("retention"))
 
 
-def recurring_payments(payments: DataFrame, users: DataFrame, least_months: int = 6) -> DataFrame:
-    """Runs of at least `least_months` consecutive months in each of which a customer paid the same merchant."""
-    paid = payments.where("date IS NOT NULL").groupBy("client_id", "merchant_id", utc_month(F.col("date")).alias("month")).agg(
-        F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("total_spent"))
+def recurring_payments(payments: DataFrame, users: DataFrame, least_months: int = 6, tasks: int | None = None) -> DataFrame:
+    """Runs of at least `least_months` consecutive months in each of which a customer paid the same merchant.
+
+    The work is shared by `tasks`, or by as many as the session's shuffles have.
+    """
+    pair = "client_id", "merchant_id"
+    paid = payments.where("date IS NOT NULL AND client_id IS NOT NULL").select(*pair, utc_month(F.col("date")).alias("month"), "amount")
+    # Once dealt out by customer and merchant, payments needn't move again.
+    dealt = paid.repartition(tasks, *pair) if tasks else paid.repartition(*pair)
+    monthly = dealt.groupBy(*pair, "month").agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("total_spent"))
     number = 12 * F.year("month") + F.month("month")
     # Within a run the month's number and its place in order rise together.
-    place = F.row_number().over(Window.partitionBy("client_id", "merchant_id").orderBy("month"))
-    runs = _of_known_customers(paid, users).withColumn("run", number - place).groupBy("client_id", "merchant_id", "run").agg(
+    place = F.row_number().over(Window.partitionBy(*pair).orderBy("month"))
+    runs = monthly.withColumn("run", number - place).groupBy(*pair, "run").agg(
         F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.count(F.lit(1)).cast("int").alias("months"),
         F.sum("payments").alias("payments"), F.sum("total_spent").alias("total_spent"))
-    return runs.where(F.col("months") >= least_months).drop("run")
+    return _of_known_customers(runs.where(F.col("months") >= least_months), users).drop("run")
 
 
 def customer_lifetime_summary(payments: DataFrame, users: DataFrame, cards: DataFrame) -> DataFrame:

@@ -396,7 +396,7 @@ def card_location_jumps(spark: SparkSession, root: str) -> DataFrame:
 def recurring_payments(spark: SparkSession, root: str) -> DataFrame:
     """Merchants that a customer paid in at least six consecutive months."""
     return loyalty.recurring_payments(payments_deduped(spark, root, "client_id", "merchant_id", "date", "amount"),
-                                      RawTables(spark, root).users())
+                                      RawTables(spark, root).users(), tasks=shuffle_tasks(spark, table_path(root, "card_txns")))
 
 
 def customer_lifetime_summary(spark: SparkSession, root: str) -> DataFrame:

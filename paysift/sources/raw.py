@@ -118,13 +118,15 @@ def table_path(root: str, raw_name: str) -> str:
 
 
 def shuffle_tasks(spark: SparkSession, path: str, task_bytes: int = 8 << 20) -> int | None:
-    """How many tasks should share the rows stored at `path`, or None if the session's shuffles have enough.
+    """How many tasks should share the rows stored at `path`, or None if as many as the session has anyway are enough.
 
-    A task's memory stays the same however large the table is.
+    A task's memory stays the same however large the table is. Spark merges the partitions of
+    a shuffle until they are large or as few as the cores, unless their number is given.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     tasks = -(-(files.agg(F.sum("length")).first()[0] or 0) // task_bytes)
-    return tasks if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+    enough = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return tasks if tasks > enough else None
 
 
 class RawTables:

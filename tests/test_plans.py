@@ -14,7 +14,7 @@ from paysift.plans.parted_table import PartedTable, PaymentsById
 from paysift.operators import dedupe
 from paysift.sources.raw import SOURCE_ORDER, RawTables, shuffle_tasks, table_path
 from paysift import queries
-from paysift.operators import churn, risk
+from paysift.operators import churn, loyalty, risk
 
 
 def _plan(df) -> str:
@@ -141,3 +141,22 @@ def test_a_large_table_is_shared_by_more_tasks(spark, root):
     assert tasks > 8
     picked = dedupe.dedupe_latest(RawTables(spark, root).transactions(with_source_order=True), tasks=tasks)
     assert re.search(rf"hashpartitioning\(id[^)]*, {tasks}\)", _plan(picked))
+
+
+def test_partitions_that_spark_merges_are_not_enough(spark, root):
+    """Many small partitions would be merged into a few large ones, so the number of tasks is given."""
+    path = table_path(root, "card_txns")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    tasks = shuffle_tasks(spark, path, task_bytes=1000)
+    spark.conf.set("spark.sql.shuffle.partitions", str(2 * tasks))
+    try:
+        assert shuffle_tasks(spark, path, task_bytes=1000) == tasks
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_recurring_payments_move_once_to_as_many_tasks_as_given(spark):
+    """All steps run where a customer's payments to a merchant were dealt to, so no task grows with the table."""
+    paid = spark.range(9).selectExpr("id % 2 client_id", "id % 3 merchant_id", "timestamp_seconds(id) date", "1 amount")
+    plan = _plan(loyalty.recurring_payments(paid, spark.range(2), tasks=40))
+    assert re.findall(r"hashpartitioning\(([^)]*)\)", re.sub(r"#\d+L?", "", plan)) == ["client_id, merchant_id, 40"]
